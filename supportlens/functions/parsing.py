@@ -18,7 +18,7 @@ def decode_utf8(content: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (not only spaces)."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
 
 
 def blank_to_null(c: str | Column) -> Column:
