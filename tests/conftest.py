@@ -1,10 +1,18 @@
 import os
 import tempfile
 
+import sys
+
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from supportlens.session import build_session
 
+# Backends and helpers defined in test modules run on Python workers, which
+# cannot import this folder; ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[tests.__name__])
+
 
 @pytest.fixture(scope="session")
 def spark():
