@@ -39,7 +39,7 @@ def brute_force_bm25(questions, chunks, k):
                 idf = math.log(1 + (n - df[term] + 0.5) / (df[term] + 0.5))
                 s += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(words) / avg))
             if s > 0:
-                scores.append((-round(s, 9), cid))
+                scores.append((-round(s, 9), cid))  # ranked on 9 decimals
         out[qid] = [c for _, c in sorted(scores)[:k]]
     return out
 
