@@ -114,3 +114,15 @@ def name_key(c: str | Column) -> Column:
 def cast_decimal(c: str | Column, precision: int = 12, scale: int = 2) -> Column:
     """Cast to a decimal, null when the text is not a number."""
     return col_(c).try_cast(T.DecimalType(precision, scale))
+
+
+def map_distinct(df, column: str, fn, out: str):
+    """Adds ``out = fn(column)`` computing ``fn`` once per distinct value.
+
+    For Python-backed column functions over repetitive values (names,
+    titles): the distinct values are mapped and joined back on the value, so
+    the Python work scales with the number of distinct values.
+    """
+    values = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    mapped = values.select("_v", fn(F.col("_v")).alias(out))
+    return df.join(mapped, df[column].eqNullSafe(mapped["_v"]), "left").drop("_v")

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from supportlens.functions.columns import (
     MICROS_PER_DAY,
     clean_name,
+    map_distinct,
     name_key,
     trimmed_lower,
     utc_date,
@@ -151,13 +152,13 @@ def interaction_customer_match(interactions: DataFrame, subscribers: DataFrame)
     by exactly one subscriber gives that subscriber's id; namesakes give null
     with their count. Subscribers are reduced to one row per key first.
     """
-    orphans = unique_by(
+    orphans = map_distinct(unique_by(
         interactions.where(F.col("customer_id").isNull()).select("interaction_id", "name"),
         "interaction_id",
-    ).select("interaction_id", name_key("name").alias("name_key")).where(
+    ), "name", name_key, "name_key").select("interaction_id", "name_key").where(
         F.col("name_key").isNotNull() & (F.col("name_key") != ""))
     by_key = (
-        subscribers.select(name_key("full_name").alias("name_key"), "customer_id")
+        map_distinct(subscribers, "full_name", name_key, "name_key")
         .groupBy("name_key")
         .agg(F.count(F.lit(1)).alias("candidates"), F.min("customer_id").alias("_only"))
     )
@@ -175,7 +176,7 @@ def clean_interactions(interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     trimmed, white-space runs collapsed and NFC-normalised, case kept.
     """
     columns = interactions.columns
-    keyed = unique_by(interactions, "interaction_id").withColumn("_clean", clean_name("name"))
+    keyed = map_distinct(unique_by(interactions, "interaction_id"), "name", clean_name, "_clean")
     reason = (
         F.when(F.col("_clean").isNull() | (F.col("_clean") == ""), F.lit("missing_name"))
         .when(F.col("date_time").isNull(), F.lit("missing_date_time"))

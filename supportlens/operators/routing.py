@@ -47,15 +47,17 @@ def route_requests(requests: DataFrame, subscribers: DataFrame, key: str = "trac
     # The longest name's word count bounds the candidate spans; one number.
     max_words = names.agg(F.max(F.size(F.regexp_extract_all(
         "cand", F.lit("(" + WORD + ")"), 1)))).first()[0] or 0
-    spans = requests.select(key, F.explode(F.array_distinct(
-        word_spans(F.coalesce(F.col(text), F.lit("")), F.lit(max_words)))).alias("cand"))
-    found = spans.join(names, "cand").select(key, "cand", F.length("cand").alias("_len"))
-    best = first_per_key_window(found, [key], [F.col("_len").desc(), F.col("cand").asc()])
+    # Requests repeat; each distinct text is matched once and joined back.
+    texts = requests.select(F.coalesce(F.col(text), F.lit("")).alias("_text")).distinct()
+    spans = texts.select("_text", F.explode(F.array_distinct(
+        word_spans(F.col("_text"), F.lit(max_words)))).alias("cand"))
+    found = spans.join(names, "cand").select("_text", "cand", F.length("cand").alias("_len"))
+    best = first_per_key_window(found, ["_text"], [F.col("_len").desc(), F.col("cand").asc()])
     cue = F.lit(False)
     for word in LOOKUP_CUES:
         cue = cue | F.lower(F.col(text)).contains(word)
-    routed = requests.select(key, text).join(best.select(key, F.col("cand").alias("customer_name")),
-                                              key, "left")
+    routed = requests.select(key, text, F.coalesce(F.col(text), F.lit("")).alias("_text")).join(
+        best.select("_text", F.col("cand").alias("customer_name")), "_text", "left")
     return routed.select(
         key,
         F.when(F.col("customer_name").isNotNull() & F.coalesce(cue, F.lit(False)), F.lit("lookup"))
