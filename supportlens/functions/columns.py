@@ -32,6 +32,25 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def ntz_micros(ntz: str | Column) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp read as UTC wall
+    time, computed without the session time zone."""
+    value = col_(ntz)
+    seconds = (F.unix_date(value.cast("date")).cast("long") * 86_400
+               + F.hour(value) * 3600 + F.minute(value) * 60 + F.second(value))
+    fraction = F.date_format(value, "SSSSSS").cast("long")
+    return seconds * 1_000_000 + fraction
+
+
+def wall_clock_micros(ntz: str | Column, zone: str) -> Column:
+    """The instant of a wall-clock time in ``zone``, as epoch microseconds.
+
+    Java zone rules apply: an ambiguous time in the autumn repeat hour is read
+    as daylight time, a time in the spring gap moves one hour later.
+    """
+    return ntz_micros(F.convert_timezone(F.lit(zone), F.lit("UTC"), col_(ntz)))
+
+
 def millis_between(start: str | Column, end: str | Column) -> Column:
     """end minus start in whole milliseconds (null when either is null)."""
     return F.floor((F.unix_micros(col_(end)) - F.unix_micros(col_(start))) / F.lit(1000)).cast("long")

@@ -138,3 +138,15 @@ def load_interactions(spark: SparkSession, data_dir: str, schema: str = "support
     ensure_schema(spark, schema, work_path(spark, "warehouse", f"{schema}.db"))
     tables.table_write(quarantine, tables.qualified_name(schema, "interactions_quarantine"))
     return tables.table_write(clean, tables.qualified_name(schema, "interactions_clean"))
+
+
+def repeat_contacts(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Contacts repeating the same customer's previous same-category contact within a week."""
+    return customers.repeat_contacts(read_table(spark, data_dir, "interactions"), days)
+
+
+def plan_device_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers per region with missing or unknown plan and device ids."""
+    return customers.catalog_gaps(read_table(spark, data_dir, "subscribers"),
+                                  read_table(spark, data_dir, "plans"),
+                                  read_table(spark, data_dir, "devices"))

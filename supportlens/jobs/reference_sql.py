@@ -234,3 +234,30 @@ FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY cosine DESC, v
       FROM p)
 WHERE rank <= 10
 """
+
+REPEAT_CONTACTS_WITHIN_WEEK_SQL = """
+WITH i AS (SELECT DISTINCT interaction_id, customer_id, lower(trim(issue_category)) AS category,
+                  date_time
+           FROM interactions
+           WHERE customer_id IS NOT NULL AND date_time IS NOT NULL AND issue_category IS NOT NULL),
+p AS (SELECT *, lag(interaction_id) OVER w AS previous_interaction_id,
+             lag(date_time) OVER w AS prev_at
+      FROM i WINDOW w AS (PARTITION BY customer_id, category ORDER BY date_time, interaction_id))
+SELECT interaction_id, customer_id, category, previous_interaction_id,
+       (epoch_us(date_time) - epoch_us(prev_at)) / 3600000000.0 AS gap_hours
+FROM p
+WHERE prev_at IS NOT NULL
+  AND (epoch_us(date_time) - epoch_us(prev_at)) / 3600000000.0 <= 168
+"""
+
+CATALOG_GAPS_PER_REGION_SQL = """
+SELECT region, count(*) AS subscribers,
+       count(*) FILTER (WHERE s.plan_id IS NULL) AS missing_plan,
+       count(*) FILTER (WHERE s.plan_id IS NOT NULL AND p.plan_id IS NULL) AS unknown_plan,
+       count(*) FILTER (WHERE s.device_id IS NULL) AS missing_device,
+       count(*) FILTER (WHERE s.device_id IS NOT NULL AND d.device_id IS NULL) AS unknown_device
+FROM subscribers s
+LEFT JOIN (SELECT DISTINCT plan_id FROM plans) p ON s.plan_id = p.plan_id
+LEFT JOIN (SELECT DISTINCT device_id FROM devices) d ON s.device_id = d.device_id
+GROUP BY region
+"""

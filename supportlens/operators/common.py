@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from supportlens.functions.columns import ntz_micros
+
 
 def unique_by(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Drop repeated deliveries: rows sharing ``key`` are identical copies.
@@ -39,7 +41,7 @@ def first_per_key(
         if direction == "desc":
             t = types[c]
             if t in ("timestamp", "timestamp_ntz"):
-                value = -F.unix_micros(value) if t == "timestamp" else -F.unix_micros(value.cast("timestamp"))
+                value = -F.unix_micros(value) if t == "timestamp" else -ntz_micros(value)
             elif t == "date":
                 value = -F.unix_date(value)
             elif t in ("tinyint", "smallint", "int", "bigint", "float", "double") or t.startswith("decimal"):

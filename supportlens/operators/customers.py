@@ -321,3 +321,48 @@ def return_eligibility(requests: DataFrame, invoices: DataFrame, interactions: D
         "prior_returns", F.col("_vw.v").alias("verdict"), F.col("_vw.w").alias("why"),
         fee.alias("fee"),
     )
+
+
+def repeat_contacts(interactions: DataFrame, days: int = 7) -> DataFrame:
+    """Interactions that repeat the customer's previous contact about the same
+    issue category within ``days`` days, with the gap in hours.
+
+    Categories compare trimmed and lower-cased; repeated deliveries count
+    once; rows without customer, category or time are not used. The
+    previous contact is found with ``lag`` in a window partitioned by
+    (customer, category), so one busy customer is split by category.
+    """
+    rows = unique_by(
+        interactions.where(F.col("customer_id").isNotNull() & F.col("date_time").isNotNull()
+                           & F.col("issue_category").isNotNull())
+        .select("interaction_id", "customer_id", "issue_category", "date_time"),
+        "interaction_id",
+    ).withColumn("category", trimmed_lower("issue_category"))
+    w = Window.partitionBy("customer_id", "category").orderBy("date_time", "interaction_id")
+    with_prev = rows.select(
+        "interaction_id", "customer_id", "category", "date_time",
+        F.lag("interaction_id").over(w).alias("previous_interaction_id"),
+        F.lag("date_time").over(w).alias("_prev_at"))
+    gap = (F.unix_micros("date_time") - F.unix_micros("_prev_at")) / F.lit(3_600_000_000.0)
+    return with_prev.where(F.col("_prev_at").isNotNull() & (gap <= days * 24)).select(
+        "interaction_id", "customer_id", "category", "previous_interaction_id",
+        gap.alias("gap_hours"))
+
+
+def catalog_gaps(subscribers: DataFrame, plans: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per region: subscribers, and those with a missing or unknown plan or
+    device id. The catalogs are small fixed tables and are broadcast."""
+    plan_ids = plans.select(F.col("plan_id").alias("_plan")).distinct()
+    device_ids = devices.select(F.col("device_id").alias("_device")).distinct()
+    tagged = (
+        subscribers.select("customer_id", "region", "plan_id", "device_id")
+        .join(F.broadcast(plan_ids), F.col("plan_id") == F.col("_plan"), "left")
+        .join(F.broadcast(device_ids), F.col("device_id") == F.col("_device"), "left")
+    )
+    return tagged.groupBy("region").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count_if(F.col("plan_id").isNull()).alias("missing_plan"),
+        F.count_if(F.col("plan_id").isNotNull() & F.col("_plan").isNull()).alias("unknown_plan"),
+        F.count_if(F.col("device_id").isNull()).alias("missing_device"),
+        F.count_if(F.col("device_id").isNotNull() & F.col("_device").isNull()).alias("unknown_device"),
+    )

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supportlens.functions.columns import name_key, prompt_column, trimmed_lower
+from supportlens.functions.columns import name_key, prompt_column, trimmed_lower, wall_clock_micros
 from supportlens.operators.inference import Backend, batch_infer
 from supportlens.sources.records import unique_documents
 
@@ -115,8 +115,8 @@ def resolution_sla(records: DataFrame) -> DataFrame:
     """Resolution hours per (category, priority), header times read as US
     Pacific wall-clock time."""
     tickets = unique_tickets(records)
-    created = F.unix_micros(F.to_utc_timestamp(F.col("created"), TICKET_TIME_ZONE))
-    resolved = F.unix_micros(F.to_utc_timestamp(F.col("resolved"), TICKET_TIME_ZONE))
+    created = wall_clock_micros("created", TICKET_TIME_ZONE)
+    resolved = wall_clock_micros("resolved", TICKET_TIME_ZONE)
     hours = (resolved - created) / F.lit(3_600_000_000.0)
     both = F.col("created").isNotNull() & F.col("resolved").isNotNull()
     return (

@@ -113,6 +113,8 @@ def test_latest_per_key_and_trailing_window(spark, interactions):
     ("trailing_returns", ref.TRAILING_RETURNS_PER_NAME_SQL),
     ("policy_as_of", ref.POLICY_IN_FORCE_PER_REQUEST_SQL),
     ("customer_context", ref.CUSTOMER_CONTEXT_SQL),
+    ("repeat_contacts", ref.REPEAT_CONTACTS_WITHIN_WEEK_SQL),
+    ("plan_device_mismatch", ref.CATALOG_GAPS_PER_REGION_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_jobs_match_reference_sql(spark, data_root, folder, name, sql):

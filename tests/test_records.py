@@ -96,3 +96,22 @@ def test_binary_scan_keeps_empty_files_and_odd_names(spark, tmp_path):
     landed = files.corpus_files(files.binary_scan(spark, str(root))).collect()
     assert {r.doc_name for r in landed} == {"one", "empty", "sp ace (1)", "upper"}
     assert os.path.exists(root)
+
+
+def test_resolution_hours_read_pacific_time_in_any_session_zone(spark):
+    from supportlens.operators.tickets import resolution_sla
+    rows = [("p1", "T1", "Billing", " High", dt.datetime(2025, 3, 8, 10), dt.datetime(2025, 3, 9, 10)),
+            ("p2", "T2", "Billing", "high", dt.datetime(2024, 11, 3, 1, 30), dt.datetime(2024, 11, 3, 1, 30)),
+            ("p3", "T3", "Billing", "HIGH", dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 3, 9, 4, 0)),
+            ("p4", "T4", "Billing", "high", dt.datetime(2025, 1, 1), None)]
+    df = spark.createDataFrame(rows, "path string, ticket_id string, category string, priority string, "
+                                     "created timestamp_ntz, resolved timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            (r,) = resolution_sla(df).collect()
+            assert (r.priority, r.tickets, r.open_tickets, r.zero_duration) == ("high", 3, 1, 1)
+            assert r.max_hours == 23.0 and r.mean_hours == (23.0 + 0.0 + 0.5) / 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
