@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from supportlens.session import reliable_checkpoint
 from supportlens.functions.columns import col_, utc_date
 from supportlens.operators.common import unique_by
 
@@ -141,7 +142,7 @@ def span_tree_depth(spans: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     The spans and every level are checkpointed to shared storage, so each
     iteration starts from a short lineage and survives executor loss.
     """
-    s = unique_spans(spans).select("trace_id", "span_id", "parent_span_id").checkpoint(eager=True)
+    s = unique_spans(spans).select("trace_id", "span_id", "parent_span_id").transform(reliable_checkpoint)
     children = s.where(F.col("parent_span_id").isNotNull()).select(
         "trace_id", "span_id", F.col("parent_span_id").alias("_parent"))
     frontier = s.where(F.col("parent_span_id").isNull()).select(
@@ -154,7 +155,7 @@ def span_tree_depth(spans: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         nxt = children.join(
             frontier, (children["trace_id"] == frontier["_t"]) & (children["_parent"] == frontier["_s"])
         ).select(F.col("trace_id").alias("_t"), F.col("span_id").alias("_s"), "_root")
-        nxt = nxt.checkpoint(eager=True)
+        nxt = nxt.transform(reliable_checkpoint)
         if nxt.isEmpty():
             break
         levels.append(nxt.select("_t", "_s", F.lit(depth).alias("_depth"), "_root"))
@@ -163,7 +164,7 @@ def span_tree_depth(spans: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     for i, level in enumerate(levels[1:], start=1):
         reached = reached.unionByName(level)
         if i % checkpoint_every == 0:
-            reached = reached.checkpoint(eager=True)
+            reached = reached.transform(reliable_checkpoint)
     return s.join(reached, (s["trace_id"] == reached["_t"]) & (s["span_id"] == reached["_s"]),
                   "left").select(
         "trace_id", "span_id", F.col("_depth").cast("int").alias("depth"),

@@ -84,3 +84,10 @@ def quote_identifier(name: str) -> str:
     """Back-quote one identifier part, so dots and quotes stay inside it."""
     return "`" + name.replace("`", "``") + "`"
 
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` to the shared checkpoint folder, which is read from
+    the session (and created only where none is configured)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
