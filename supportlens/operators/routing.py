@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlens.operators.common import first_per_key_window
+from supportlens.operators.inference import Backend, batch_infer
 
 WORD = r"[\p{L}\p{N}]+"
 PIECES = r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"
@@ -84,20 +85,40 @@ def extractive_answer(question: Column, chunk_texts: Column, citations: Column)
                     F.element_at(chunk_texts, best + 1))
 
 
+ANSWER_INSTRUCTION = ("Answer the customer's question using only the numbered sources and cite "
+                      "them by id.\n")
+
+
 def cited_answers(questions: DataFrame, top_chunks: DataFrame, chunks: DataFrame,
-                  key: str = "trace_id") -> DataFrame:
+                  key: str = "trace_id", answerer: Backend | None = None,
+                  store: str | None = None) -> DataFrame:
     """Per question: cited chunk ids (best first), whether it abstained, and
     an answer written from the question and the cited chunks (null when
-    nothing was retrieved)."""
+    nothing was retrieved).
+
+    The default answer quotes the cited chunk sharing most tokens with the
+    question. With an ``answerer`` backend, a prompt of the question and the
+    cited chunks is sent once per distinct prompt; abstained questions are
+    never sent.
+    """
     cited = top_chunks.join(chunks.select("chunk_id", "text"), "chunk_id").groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("rank", "chunk_id", "text"))).alias("_c"))
     joined = questions.join(cited, key, "left")
     citations = F.coalesce(F.transform("_c", lambda c: c["chunk_id"]), F.array().cast("array<string>"))
     texts = F.transform("_c", lambda c: c["text"])
     abstained = F.size(citations) == 0
-    return joined.select(
-        key, "question", citations.alias("citations"), abstained.alias("abstained"),
-        F.when(~abstained, extractive_answer(F.col("question"), texts, citations)).alias("answer"))
+    if answerer is None:
+        return joined.select(
+            key, "question", citations.alias("citations"), abstained.alias("abstained"),
+            F.when(~abstained, extractive_answer(F.col("question"), texts, citations)).alias("answer"))
+    sources = F.array_join(F.transform("_c", lambda c: F.concat(
+        F.lit("["), c["chunk_id"], F.lit("] "), c["text"])), "\n")
+    prompt = F.when(~abstained, F.concat(F.lit(ANSWER_INSTRUCTION), sources,
+                                         F.lit("\nQuestion: "), F.col("question")))
+    asked = batch_infer(joined.select(key, "question", "_c", prompt.alias("_prompt")), "_prompt",
+                        answerer, store, "answer", "_error")
+    return asked.select(key, "question", citations.alias("citations"), abstained.alias("abstained"),
+                        "answer")
 
 
 def consolidated_answers(routed: DataFrame, answers: DataFrame, history: DataFrame,

@@ -135,3 +135,18 @@ def safe_tool(build, error_columns: tuple[str, str] = ("error", "message")):
         return df, None
     except Exception as exc:
         return None, {error_columns[0]: type(exc).__name__, error_columns[1]: str(exc) or repr(exc)}
+
+
+def sql_table_function(spark: SparkSession, name: str, params: dict[str, str],
+                       returns: dict[str, str], body: str, comment: str | None = None) -> str:
+    """Register a typed SQL table function ``name(params) RETURNS TABLE(returns)``.
+
+    ``params`` and ``returns`` map names to SQL types; ``body`` is the query
+    (it may refer to the parameters by name). Registering again replaces it.
+    """
+    args = ", ".join(f"{quote_identifier(p)} {t}" for p, t in params.items())
+    cols = ", ".join(f"{quote_identifier(c)} {t}" for c, t in returns.items())
+    note = "" if comment is None else "COMMENT '" + comment.replace("'", "''") + "'\n"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {quote_identifier(name)}({args})\n"
+              f"RETURNS TABLE ({cols})\n{note}RETURN {body}")
+    return name

@@ -145,3 +145,13 @@ def test_table_write_append_rejects_other_schema(spark, small_dir):
     assert spark.table("tw.subs").count() == n + 3
     replaced = jobs.tables.table_write(source.select("customer_id"), "tw.subs", "overwrite")
     assert replaced.columns == ["customer_id"] and replaced.count() == n
+
+
+def test_generic_table_function_registration(spark, interactions):
+    interactions.createOrReplaceTempView("tf_generic_rows")
+    table_functions.sql_table_function(
+        spark, "channel_counts", {"wanted": "STRING"}, {"channel": "STRING", "n": "BIGINT"},
+        "SELECT channel, count(*) AS n FROM tf_generic_rows WHERE channel = wanted GROUP BY channel",
+        comment="Interactions on one channel")
+    (row,) = table_functions.call_table_function(spark, "channel_counts", "app").collect()
+    assert (row.channel, row.n) == ("app", 3)

@@ -120,3 +120,21 @@ def test_register_python_function_reports_row_failures(spark):
     assert got["1"] == (3, None, False) and got["5"] == (0, None, False)
     assert got["2"][0] is None and got["2"][1] == "JSONDecodeError" and got["2"][2]
     assert got["3"][1] == "ValueError" and got["4"][1] == "KeyError"
+
+
+def test_backends_are_not_called_for_failed_parses_or_abstentions(spark, tmp_path):
+    from supportlens.operators import documents, routing
+    log = tmp_path / "calls.log"
+    files = spark.createDataFrame([("a.txt", b"Invoice number: 1\nTotal amount: 5"), ("b.pdf", b"%PDF-1"),
+                                   ("c.txt", b"")], "path string, content binary")
+    out = {r.path: r.summary for r in documents.invoice_details(files, CountingBackend(str(log))).collect()}
+    assert out["b.pdf"] is None and out["c.txt"] is None and out["a.txt"].startswith("SUMMARIZE")
+    assert len(log.read_text().splitlines()) == 1
+    questions = spark.createDataFrame([("t1", "reset router"), ("t2", "zzz")], "trace_id string, question string")
+    top = spark.createDataFrame([("t1", 1, "c1", 2.0)], "trace_id string, rank int, chunk_id string, score double")
+    chunks = spark.createDataFrame([("c1", "reset the router")], "chunk_id string, text string")
+    log2 = tmp_path / "answers.log"
+    got = {r.trace_id: r for r in routing.cited_answers(
+        questions, top, chunks, answerer=CountingBackend(str(log2))).collect()}
+    assert got["t2"].abstained and got["t2"].answer is None and "[C1] RESET" in got["t1"].answer
+    assert log2.read_text().count("QUESTION") == 0 and log2.read_text().count("Question") == 1
