@@ -21,6 +21,9 @@ from supportlens.streaming.sinks import BatchLog, append_new, path_exists
 
 INTERACTION_COLUMNS = [f.name for f in INTERACTIONS.fields]
 LATEST_COLUMNS = ["interaction_id", "date_time", "issue_category", "issue_description", "name"]
+# Hash buckets of the span archive; a micro-batch reads only its traces' buckets.
+TRACE_BUCKETS = 64
+
 TICKET_COLUMNS = ["path", "ticket_id", "customer_id", "category", "priority", "status", "created",
                   "resolved", "description", "resolution"]
 
@@ -119,17 +122,22 @@ def trace_scoring(spark: SparkSession, source: str, spans_archive: str, scores:
                   checkpoint: str, once: bool = True, max_files: int | None = None) -> DataFrame:
     """Score finished traces as spans arrive; late spans re-score their trace.
 
-    Every span is archived once (by span_id). For the traces a batch touches,
-    scores are recomputed from all their archived spans and written to the
-    score log; the archive view holds the newest score per trace.
+    Every span is archived once (by span_id), partitioned by a hash bucket of
+    its trace_id. For the traces a batch touches, scores are recomputed from
+    all their archived spans, reading only the buckets those traces fall in,
+    and written to the score log; the archive view holds the newest score
+    per trace.
     """
-    stream = _parquet_stream(spark, source, SPANS, max_files)
+    stream = _parquet_stream(spark, source, SPANS, max_files).withColumn(
+        "bucket", F.pmod(F.xxhash64("trace_id"), F.lit(TRACE_BUCKETS)).cast("int"))
     log = BatchLog(scores, ["trace_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, spans_archive, ["span_id"])
-        touched = batch.select("trace_id").distinct()
-        spans = spark.read.parquet(spans_archive).join(touched, "trace_id", "left_semi")
+        append_new(batch, spans_archive, ["span_id"], partition_by=["bucket"])
+        touched = batch.select("trace_id", "bucket").distinct()
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        spans = (spark.read.parquet(spans_archive).where(F.col("bucket").isin(buckets))
+                 .join(touched.select("trace_id"), "trace_id", "left_semi").drop("bucket"))
         context = evaluation.trace_context(spans).where(F.col("end_ts").isNotNull())
         scored = evaluation.trace_scores(context).select(
             "trace_id", "version", *evaluation.SCORE_NAMES)
