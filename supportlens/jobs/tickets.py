@@ -63,3 +63,8 @@ def policy_window_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_article_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.duplicate_titles(article_records(spark, data_dir))
+
+
+def ticket_backlog_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets opened and resolved per category and week, with hours to resolve."""
+    return tickets.weekly_backlog(ticket_records(spark, data_dir))

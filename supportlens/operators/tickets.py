@@ -165,3 +165,22 @@ def duplicate_titles(articles: DataFrame) -> DataFrame:
         .where(F.col("articles") >= 2)
         .select("title_key", "articles", "article_ids", "types")
     )
+
+
+def weekly_backlog(records: DataFrame) -> DataFrame:
+    """Per category and week (Monday start, header wall-clock date): tickets
+    opened, tickets resolved, and the mean hours to resolution of those
+    resolved that week (US Pacific wall-clock time)."""
+    tickets = unique_tickets(records).select(
+        "ticket_id", "category", "created", "resolved",
+        ((wall_clock_micros("resolved", TICKET_TIME_ZONE)
+          - wall_clock_micros("created", TICKET_TIME_ZONE)) / F.lit(3_600_000_000.0)).alias("hours"))
+    opened = tickets.where(F.col("created").isNotNull()).select(
+        "category", F.date_trunc("week", "created").cast("date").alias("week"),
+        F.lit(1).alias("o"), F.lit(0).alias("r"), F.lit(None).cast("double").alias("hours"))
+    closed = tickets.where(F.col("resolved").isNotNull()).select(
+        "category", F.date_trunc("week", "resolved").cast("date").alias("week"),
+        F.lit(0).alias("o"), F.lit(1).alias("r"), "hours")
+    return opened.unionByName(closed).groupBy("category", "week").agg(
+        F.sum("o").cast("long").alias("opened"), F.sum("r").cast("long").alias("resolved"),
+        F.avg("hours").alias("mean_hours_to_resolve"))

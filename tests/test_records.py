@@ -115,3 +115,15 @@ def test_resolution_hours_read_pacific_time_in_any_session_zone(spark):
             assert r.max_hours == 23.0 and r.mean_hours == (23.0 + 0.0 + 0.5) / 3
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_weekly_backlog(spark):
+    from supportlens.operators.tickets import weekly_backlog
+    rows = [("p1", "T1", "Billing", dt.datetime(2025, 3, 3, 9), dt.datetime(2025, 3, 4, 9)),
+            ("p2", "T2", "Billing", dt.datetime(2025, 3, 5, 9), None),
+            ("p2b", "T2", "Billing", dt.datetime(2025, 3, 5, 9), None),
+            ("p3", "T3", "Billing", dt.datetime(2025, 3, 7, 9), dt.datetime(2025, 3, 10, 9))]
+    df = spark.createDataFrame(rows, "path string, ticket_id string, category string, "
+                                     "created timestamp_ntz, resolved timestamp_ntz")
+    got = {r.week: (r.opened, r.resolved, r.mean_hours_to_resolve) for r in weekly_backlog(df).collect()}
+    assert got == {dt.date(2025, 3, 3): (3, 1, 24.0), dt.date(2025, 3, 10): (0, 1, 71.0)}
