@@ -20,6 +20,7 @@ def ts(*args):
 
 @pytest.fixture(scope="module")
 def interactions(spark):
+    # Made-up support contacts, with a repeated delivery and name variants.
     rows = [
         (1, "C1", "Ana Ruiz", ts(2025, 1, 5, 10), "Return", "broken", "phone", ts(2025, 1, 5, 11)),
         (1, "C1", "Ana Ruiz", ts(2025, 1, 5, 10), "Return", "broken", "phone", ts(2025, 1, 5, 11)),

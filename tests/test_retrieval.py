@@ -80,6 +80,7 @@ def test_vector_search_matches_sql_and_approx_recall(spark, data_root):
 
 
 def test_routing_prefers_longest_whole_word_name(spark):
+    # Made-up customers and assistant requests.
     subs = spark.createDataFrame([("1", "Ana Ruiz"), ("2", "Ana Ruiz Lopez"), ("3", "Bo"), ("4", "Zoë Ng")],
                                  "customer_id string, full_name string")
     reqs = spark.createDataFrame([

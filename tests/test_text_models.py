@@ -44,6 +44,7 @@ def test_summary_is_one_line_one_sentence(spark):
 
 
 def test_sentiment_labels(spark):
+    # Made-up customer messages.
     df = spark.createDataFrame([("Great, thanks!",), ("Very upset, dropped calls",),
                                 ("not happy",), ("Thanks but the bill is wrong",), ("   ",), ("Port my number",)],
                                "t string")
@@ -52,6 +53,7 @@ def test_sentiment_labels(spark):
 
 
 def test_naive_bayes_separates_classes(spark):
+    # Made-up labelled ticket texts.
     train = spark.createDataFrame(
         [("bill charge refund", "Billing"), ("late fee charge", "Billing"),
          ("no signal outage", "Technical"), ("slow data signal", "Technical")], "text string, label string")

@@ -57,6 +57,7 @@ def test_transcripts(spark):
 
 
 def test_span_tree_depth_cycles_and_missing_parents(spark):
+    # Made-up call tree with a cycle, a missing parent and a cross-trace parent.
     rows = [span("T", "r", None, "AGENT", t(0)), span("T", "a", "r", "LLM", t(1)),
             span("T", "b", "a", "TOOL", t(2)), span("T", "b", "a", "TOOL", t(2)),
             span("T", "x", "y", "LLM", t(3)), span("T", "y", "x", "LLM", t(3)),
@@ -69,6 +70,7 @@ def test_span_tree_depth_cycles_and_missing_parents(spark):
 
 
 def test_assembly_and_scores(spark):
+    # Made-up assistant trace: question, retrieved chunks and answer.
     ret = json.dumps([{"chunk_id": "c2", "rank": 2, "text": "reset the router"},
                       {"chunk_id": "c1", "rank": 1, "text": "the router resets network settings"}])
     rows = [span("T", "r", None, "AGENT", t(0), t(0, 5), inp="How do I reset my router?",
