@@ -59,25 +59,30 @@ def return_policy(spark: SparkSession, data_dir: str,
 
 
 def customer_filter(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Interactions whose name equals ``name`` exactly (default: the most frequent name)."""
     interactions = read_table(spark, data_dir, "interactions")
     chosen = name if name is not None else most_frequent_name(interactions)
     return lookups.customer_filter(interactions, chosen)
 
 
 def interaction_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions as purchase date, category, description and name."""
     return lookups.interaction_projection(read_table(spark, data_dir, "interactions"))
 
 
 def date_context(spark: SparkSession, data_dir: str,
                  as_of: dt.date | str | None = None) -> DataFrame:
+    """Interactions with today's date (``as_of``) as model context."""
     return lookups.date_context(read_table(spark, data_dir, "interactions"), as_of)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` interactions by id: a deterministic cap before a model."""
     return lookups.preview_rows(read_table(spark, data_dir, "interactions"), n)
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest interaction for every stored name."""
     return lookups.latest_per_key(read_table(spark, data_dir, "interactions"))
 
 
@@ -115,17 +120,20 @@ def trailing_returns(spark: SparkSession, data_dir: str, as_of: dt.date | str |
 
 
 def policy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return request with the return-policy version in force on its date."""
     return customers.policy_as_of(read_table(spark, data_dir, "return_requests"),
                                   read_table(spark, data_dir, "policies"))
 
 
 def customer_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per subscriber: interaction counts, latest interaction, category counts, latest return request."""
     return customers.customer_context(read_table(spark, data_dir, "subscribers"),
                                       read_table(spark, data_dir, "interactions"),
                                       read_table(spark, data_dir, "return_requests"))
 
 
 def interaction_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions without a customer id matched to subscribers by name key."""
     return customers.interaction_customer_match(read_table(spark, data_dir, "interactions"),
                                                 read_table(spark, data_dir, "subscribers"))
 

@@ -13,14 +13,17 @@ from supportlens.sources.tables import qualified_name, read_table, table_write
 
 
 def ticket_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket files as typed rows."""
     return records.ticket_records(read_table(spark, data_dir, "ticket_files"))
 
 
 def article_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Knowledge-base article files as typed rows."""
     return records.article_records(read_table(spark, data_dir, "article_files"))
 
 
 def knowledge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and tickets merged into one corpus keyed by source and id."""
     return records.knowledge_sources(article_records(spark, data_dir),
                                      ticket_records(spark, data_dir))
 
@@ -49,19 +52,23 @@ def ticket_triage(spark: SparkSession, data_dir: str, schema: str = "supportlens
 
 
 def error_code_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each error code found in tickets, with its tickets and latest resolution."""
     return tickets.error_code_index(ticket_records(spark, data_dir))
 
 
 def ticket_resolution_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution hours per ticket category and priority."""
     return tickets.resolution_sla(ticket_records(spark, data_dir))
 
 
 def policy_window_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return windows stated in policy articles, flagged against the current policy."""
     current = lookups.return_policy(read_table(spark, data_dir, "policies"))
     return tickets.policy_window_conflicts(article_records(spark, data_dir), current)
 
 
 def duplicate_article_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article titles shared by several articles."""
     return tickets.duplicate_titles(article_records(spark, data_dir))
 
 
