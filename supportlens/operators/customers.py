@@ -328,25 +328,38 @@ def repeat_contacts(interactions: DataFrame, days: int = 7) -> DataFrame:
     issue category within ``days`` days, with the gap in hours.
 
     Categories compare trimmed and lower-cased; repeated deliveries count
-    once; rows without customer, category or time are not used. The
-    previous contact is found with ``lag`` in a window partitioned by
-    (customer, category), so one busy customer is split by category.
+    once; rows without customer, category or time are not used.
+
+    The previous contact comes from ``lag`` within (customer, category,
+    month), so a very busy customer is split across months. The first
+    contact of a month takes as previous the last contact of the nearest
+    earlier month that has one, from a per-month aggregate (one row per
+    customer, category and month).
     """
     rows = unique_by(
         interactions.where(F.col("customer_id").isNotNull() & F.col("date_time").isNotNull()
                            & F.col("issue_category").isNotNull())
         .select("interaction_id", "customer_id", "issue_category", "date_time"),
         "interaction_id",
-    ).withColumn("category", trimmed_lower("issue_category"))
-    w = Window.partitionBy("customer_id", "category").orderBy("date_time", "interaction_id")
-    with_prev = rows.select(
-        "interaction_id", "customer_id", "category", "date_time",
-        F.lag("interaction_id").over(w).alias("previous_interaction_id"),
-        F.lag("date_time").over(w).alias("_prev_at"))
-    gap = (F.unix_micros("date_time") - F.unix_micros("_prev_at")) / F.lit(3_600_000_000.0)
-    return with_prev.where(F.col("_prev_at").isNotNull() & (gap <= days * 24)).select(
-        "interaction_id", "customer_id", "category", "previous_interaction_id",
-        gap.alias("gap_hours"))
+    ).select("interaction_id", "customer_id", trimmed_lower("issue_category").alias("category"),
+             "date_time", _month_index(F.unix_micros("date_time")).alias("month"))
+    keys = ["customer_id", "category"]
+    in_month = Window.partitionBy(*keys, "month").orderBy("date_time", "interaction_id")
+    with_lag = rows.select(
+        "*", F.lag(F.struct(F.col("date_time").alias("at"), F.col("interaction_id").alias("id")))
+        .over(in_month).alias("_prev"))
+    last_of_month = rows.groupBy(*keys, "month").agg(
+        F.max(F.struct(F.col("date_time").alias("at"), F.col("interaction_id").alias("id")))
+        .alias("_last"))
+    carried = last_of_month.select(
+        *keys, "month",
+        F.lag("_last").over(Window.partitionBy(*keys).orderBy("month")).alias("_carry"))
+    joined = with_lag.join(carried, keys + ["month"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    gap = (F.unix_micros("date_time") - F.unix_micros(prev["at"])) / F.lit(3_600_000_000.0)
+    return joined.where(prev.isNotNull() & (gap <= days * 24)).select(
+        "interaction_id", "customer_id", "category",
+        prev["id"].alias("previous_interaction_id"), gap.alias("gap_hours"))
 
 
 def catalog_gaps(subscribers: DataFrame, plans: DataFrame, devices: DataFrame) -> DataFrame:
