@@ -79,11 +79,20 @@ def agent_spans(spans: DataFrame) -> DataFrame:
     return unique_spans(spans.where(F.col("kind") == "AGENT"))
 
 
-def operational_metrics(spans: DataFrame) -> DataFrame:
-    """Per UTC day and version: requests, distinct users, exact latency p50 and
-    p95 (linear interpolation), tokens and error rate."""
+def _bucket(bucket: str) -> Column:
+    if bucket == "day":
+        return utc_date("start_ts").alias("day")
+    if bucket == "hour":
+        hour = F.floor(F.unix_micros("start_ts") / F.lit(3_600_000_000)) * 3600
+        return F.timestamp_seconds(hour).alias("hour")
+    raise ValueError(f"bucket must be 'day' or 'hour', not {bucket!r}")
+
+
+def operational_metrics(spans: DataFrame, bucket: str = "day") -> DataFrame:
+    """Per UTC day (or hour) and version: requests, distinct users, exact
+    latency p50 and p95 (linear interpolation), tokens and error rate."""
     a = agent_spans(spans).withColumn("_lat", latency_ms())
-    return a.groupBy(utc_date("start_ts").alias("day"), "version").agg(
+    return a.groupBy(_bucket(bucket), "version").agg(
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("user_id").alias("users"),
         F.percentile(F.col("_lat"), F.lit(0.5)).alias("p50_ms"),

@@ -140,3 +140,10 @@ def test_backends_are_not_called_for_failed_parses_or_abstentions(spark, tmp_pat
         questions, top, chunks, answerer=CountingBackend(str(log2))).collect()}
     assert got["t2"].abstained and got["t2"].answer is None and "[C1] RESET" in got["t1"].answer
     assert log2.read_text().count("QUESTION") == 0 and log2.read_text().count("Question") == 1
+
+
+def test_embedding_similarity(spark):
+    df = spark.createDataFrame([([1.0, 0.0], [2.0, 0.0]), ([1.0, 0.0], [-1.0, 0.0]), ([0.0, 0.0], [1.0, 1.0]),
+                                ([1.0], [1.0, 2.0])], "a array<double>, b array<double>")
+    got = [r.s for r in df.select(text_models.embedding_similarity("a", "b").alias("s")).collect()]
+    assert got == [1.0, 0.0, None, None]

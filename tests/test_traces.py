@@ -124,3 +124,11 @@ def test_approximate_aggregates_within_bounds(spark, data_root):
         for q, got in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
             ranks = [i for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(i - q * len(values)) for i in ranks) <= 0.01 * len(values) + 1
+
+
+def test_hourly_buckets(spark, data_root):
+    spans = spark.read.parquet(f"{data_root}/sf0.001/spans.parquet")
+    hourly = traces.operational_metrics(spans, "hour")
+    daily = traces.operational_metrics(spans, "day")
+    assert hourly.agg({"requests": "sum"}).first()[0] == daily.agg({"requests": "sum"}).first()[0]
+    assert hourly.columns[0] == "hour"
