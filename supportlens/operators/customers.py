@@ -24,6 +24,7 @@ from supportlens.functions.columns import (
 )
 from supportlens.operators.common import first_per_key, unique_by
 from supportlens.operators.lookups import RETURN_POLICY_TITLE, as_of_column
+from supportlens.session import reliable_checkpoint
 
 
 def is_return(category: str | Column = "issue_category") -> Column:
@@ -211,7 +212,8 @@ def prior_returns(requests: DataFrame, interactions: DataFrame, months: int = 12
     (customer, month), where each request is a zero-weight probe row. A
     customer holding many rows is thus split across months and never joined
     row by row with its own requests. Month arithmetic is in UTC with
-    end-of-month clamping.
+    end-of-month clamping. The return events and the probes are checkpointed,
+    as several branches read them.
     """
     if months < 1:
         raise ValueError("months must be at least 1")
@@ -221,7 +223,9 @@ def prior_returns(requests: DataFrame, interactions: DataFrame, months: int = 12
         .select("interaction_id", "customer_id", "date_time"),
         "interaction_id",
     ).select("customer_id", F.unix_micros("date_time").alias("ts"))
-    returns = returns.withColumn("m", _month_index(F.col("ts")))
+    # Read by three branches below: written once to shared storage instead of
+    # rescanning the interactions for each.
+    returns = reliable_checkpoint(returns.withColumn("m", _month_index(F.col("ts"))))
 
     t_us = F.unix_micros("requested_at")
     day_us = F.pmod(t_us, F.lit(MICROS_PER_DAY))
@@ -230,6 +234,7 @@ def prior_returns(requests: DataFrame, interactions: DataFrame, months: int = 12
         "request_id", "customer_id", t_us.alias("t"),
         (F.unix_date(lo_day).cast("long") * MICROS_PER_DAY + day_us).alias("lo"),
     ).withColumn("mt", _month_index(F.col("t"))).withColumn("ml", _month_index(F.col("lo")))
+    probes = reliable_checkpoint(probes)
 
     events = returns.select("customer_id", "m", "ts", F.lit(1).alias("w"),
                             F.lit(None).cast("long").alias("request_id"),
