@@ -51,9 +51,6 @@ def wall_clock_micros(ntz: str | Column, zone: str) -> Column:
     return ntz_micros(F.convert_timezone(F.lit(zone), F.lit("UTC"), col_(ntz)))
 
 
-def millis_between(start: str | Column, end: str | Column) -> Column:
-    """end minus start in whole milliseconds (null when either is null)."""
-    return F.floor((F.unix_micros(col_(end)) - F.unix_micros(col_(start))) / F.lit(1000)).cast("long")
 
 
 def tokens(text: str | Column) -> Column:
@@ -90,9 +87,6 @@ def prompt_column(instruction: str, text: str | Column) -> Column:
     return F.concat(F.lit(instruction), col_(text))
 
 
-def md5_bigint(c: str | Column) -> Column:
-    """A stable 60-bit integer from the first 15 hex digits of MD5."""
-    return F.conv(F.substring(F.md5(col_(c).cast("string")), 1, 15), 16, 10).cast("long")
 
 
 _SPACE_RUN = re.compile(r"\s+")
@@ -130,9 +124,6 @@ def name_key(c: str | Column) -> Column:
     return _name_key(col_(c))
 
 
-def cast_decimal(c: str | Column, precision: int = 12, scale: int = 2) -> Column:
-    """Cast to a decimal, null when the text is not a number."""
-    return col_(c).try_cast(T.DecimalType(precision, scale))
 
 
 def map_distinct(df, column: str, fn, out: str):

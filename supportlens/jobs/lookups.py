@@ -44,18 +44,24 @@ def order_history(spark: SparkSession, data_dir: str, user_name: str | None = No
 
 
 def latest_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent interaction, through ``get_latest_return()``."""
-    interactions = read_table(spark, data_dir, "interactions")
-    function = table_functions.register_latest_return(spark, interactions)
-    return table_functions.call_table_function(spark, function)
+    """The most recent interaction, through ``get_latest_return()``; a failure
+    comes back as one row of ``error`` and ``message``."""
+    def build():
+        interactions = read_table(spark, data_dir, "interactions")
+        function = table_functions.register_latest_return(spark, interactions)
+        return table_functions.call_table_function(spark, function)
+    return table_functions.tool_result(spark, build, "error string, message string")
 
 
 def return_policy(spark: SparkSession, data_dir: str,
                   title: str = lookups.RETURN_POLICY_TITLE) -> DataFrame:
-    """The current return policy, through ``get_return_policy(title)``."""
-    policies = read_table(spark, data_dir, "policies")
-    function = table_functions.register_return_policy(spark, policies)
-    return table_functions.call_table_function(spark, function, title)
+    """The current return policy, through ``get_return_policy(title)``; a
+    failure comes back as one row of ``error`` and ``message``."""
+    def build():
+        policies = read_table(spark, data_dir, "policies")
+        function = table_functions.register_return_policy(spark, policies)
+        return table_functions.call_table_function(spark, function, title)
+    return table_functions.tool_result(spark, build, "error string, message string")
 
 
 def customer_filter(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:

@@ -57,6 +57,22 @@ RETURN
   LIMIT 1
 """
 
+# get_invoice_details(folder): invoice details of the files below a folder.
+INVOICE_DETAILS_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION {function}(folder STRING)
+RETURNS TABLE (path STRING, customer_name STRING, customer_address STRING, invoice_number STRING,
+               invoice_date STRING, total_amount STRING, summary STRING, full_text STRING,
+               tables ARRAY<STRING>, page_count INT, parse_error STRING)
+COMMENT 'Extracted fields, summary, text and tables of the invoice files below a folder'
+RETURN
+  SELECT path, customer_name, customer_address, invoice_number, invoice_date, total_amount,
+         summary, full_text, tables, page_count, parse_error
+  FROM {view}
+  WHERE folder IS NOT NULL
+    AND (folder = '' OR startswith(path, CASE WHEN endswith(folder, '/') THEN folder
+                                              ELSE folder || '/' END))
+"""
+
 # Lateral call of the order-history function for every distinct stored name.
 ORDER_HISTORY_FOR_ALL_NAMES = """
 SELECT n.name, h.issue_category, h.returns_last_12_months, h.todays_date
@@ -106,6 +122,26 @@ def register_return_policy(spark: SparkSession, policies: DataFrame,
     return function
 
 
+def register_invoice_details(spark: SparkSession, details: DataFrame,
+                             function: str = "get_invoice_details",
+                             view: str = "invoice_details") -> str:
+    """Register ``get_invoice_details(folder)`` over an invoice-details table.
+
+    ``folder`` selects the files whose path lies below it ('' for all).
+    """
+    spark.sql(INVOICE_DETAILS_FUNCTION.format(
+        function=quote_identifier(function), view=_view(spark, details, view)))
+    return function
+
+
+def tool_result(spark: SparkSession, build, schema: str) -> DataFrame:
+    """Rows of a data tool, or one ``error, message`` row if building fails."""
+    df, failure = safe_tool(build)
+    if failure is None:
+        return df
+    return spark.createDataFrame([(failure["error"], failure["message"])], schema)
+
+
 def call_table_function(spark: SparkSession, function: str, *args) -> DataFrame:
     """Call a registered table function whose name is a bound parameter."""
     markers = ", ".join(f":a{i}" for i in range(len(args)))

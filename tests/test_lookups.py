@@ -156,3 +156,18 @@ def test_generic_table_function_registration(spark, interactions):
         comment="Interactions on one channel")
     (row,) = table_functions.call_table_function(spark, "channel_counts", "app").collect()
     assert (row.channel, row.n) == ("app", 3)
+
+
+def test_tools_report_failures_as_fields(spark, tmp_path):
+    out = jobs.latest_return(spark, str(tmp_path / "missing")).collect()
+    assert len(out) == 1 and out[0].error and out[0].message
+    assert jobs.return_policy(spark, str(tmp_path / "missing")).columns == ["error", "message"]
+
+
+def test_invoice_details_table_function_selects_a_folder(spark, small_dir):
+    from supportlens.jobs import documents as doc_jobs
+    everything = doc_jobs.invoice_details(spark, small_dir)
+    n = spark.read.parquet(f"{small_dir}/invoice_files.parquet").count()
+    assert everything.count() == n
+    assert doc_jobs.invoice_details(spark, small_dir, "invoice").count() == n
+    assert doc_jobs.invoice_details(spark, small_dir, "elsewhere/").count() == 0
