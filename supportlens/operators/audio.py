@@ -46,7 +46,12 @@ class TextEchoSpeechBackend(Backend):
 
 def transcribe(recordings: DataFrame, backend: Backend | None = None) -> DataFrame:
     """One transcript per recording: path, transcript, error, the winning
-    request shape and the raw response."""
+    request shape and the raw response.
+
+    Recordings reach the backend in Arrow batches bounded in bytes by
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so
+    large recordings never pile up in one Python batch.
+    """
     backend = backend or TextEchoSpeechBackend()
     encoded = recordings.select("path", b64("content").alias("_b64"))
     called = inference_fallback(encoded, "path", request_shapes(F.col("_b64")), backend)
