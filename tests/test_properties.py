@@ -2,7 +2,7 @@
 
 import pytest
 
-from supportlens.operators import customers, evaluation, lookups
+from supportlens.operators import customers, evaluation, lookups, retrieval
 from tests.helpers import rows_of
 
 
@@ -52,3 +52,27 @@ def test_utc_dates_whatever_the_session_zone(spark, data_root, name, sql):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert rows_of(got) == rows_of(duckdb_rows(data_dir, getattr(reference_sql, sql)))
+
+
+def test_chunks_cover_their_documents(spark, data_root):
+    import re
+    from supportlens.jobs import tickets as ticket_jobs
+    data_dir = f"{data_root}/odd"
+    corpus = ticket_jobs.knowledge_sources(spark, data_dir)
+    docs = {(r.source, r.doc_id): r.text for r in corpus.collect()}
+    covered = {}
+    for c in retrieval.chunk_documents(corpus).collect():
+        covered.setdefault((c.source, c.doc_id), set()).update(c.text.split(" "))
+    for key, text in docs.items():
+        words = set(re.findall(r"[^\W_]+", (text or "").lower()))
+        assert words == covered.get(key, set())
+
+
+def test_masking_is_idempotent_on_tickets(spark, data_root):
+    from supportlens.jobs import text as text_jobs
+    from supportlens.operators import text_models
+    masked = text_jobs.ai_mask(spark, f"{data_root}/odd")
+    again, counts = text_models.mask_entities("masked_text")
+    rows = masked.select("masked_text", again.alias("twice"),
+                         sum(counts.values()).alias("hits")).collect()
+    assert rows and all(r.twice == r.masked_text and r.hits == 0 for r in rows)
