@@ -23,6 +23,16 @@ def unique_spans(spans: DataFrame) -> DataFrame:
     return unique_by(spans, "span_id")
 
 
+def unique_spans_by_trace(spans: DataFrame) -> DataFrame:
+    """Each span once, hash-partitioned by trace_id.
+
+    Copies of a span are identical rows, so deduplicating on (trace_id,
+    span_id) inside a trace_id partitioning drops them, and a following
+    ``groupBy(trace_id)`` reuses that partitioning: one shuffle, not two.
+    """
+    return spans.repartition("trace_id").dropDuplicates(["trace_id", "span_id"])
+
+
 def latency_ms(start: str = "start_ts", end: str = "end_ts") -> Column:
     """end minus start in milliseconds, as a double (null without an end)."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1000.0)
@@ -43,7 +53,7 @@ def agent_pick() -> Column:
 def assemble_traces(spans: DataFrame) -> DataFrame:
     """One row per trace with an AGENT span: question, answer, timing, the
     ordered retrieved chunk ids, model calls, errors and tokens."""
-    s = unique_spans(spans)
+    s = unique_spans_by_trace(spans)
     retrieval = F.when(F.col("kind") == "RETRIEVER", F.struct(
         "start_ts", "span_id", retrieved_chunks("output").alias("chunks")))
     per_trace = s.groupBy("trace_id").agg(
