@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supportlens.llm.copies import exact_copies, normalised
+from supportlens.llm.copies import exact_copies
 from supportlens.llm.quality import quality_scores
 from supportlens.llm.similar import similar_groups
 from supportlens.llm.templates import find_leaks
@@ -36,7 +36,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     copies = exact_copies(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
     left = _without(docs, copies.where("not kept"))
     # A row that repeats id and text too can only be told apart by its number.
-    same = Window.partitionBy("doc_id", F.xxhash64(normalised(F.col("text")))).orderBy(F.lit(0))
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
     numbered = left.withColumn("_repeat", F.row_number().over(same))
     return numbered.where("_repeat = 1 or doc_id is null").drop("_repeat")
 

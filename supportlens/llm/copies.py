@@ -10,15 +10,17 @@ room, so a text with any number of copies is no reason to go on.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supportlens.llm.words import sliced
 from supportlens.session import fresh_work_path
 
-_TEXTS = "digest string, content string, keep_id bigint, group_size bigint"
+_TEXTS = "digest string, content binary, keep_id bigint, group_size bigint"
 TABLE_BYTES = 64 << 20
 
 
@@ -30,7 +32,7 @@ class TextTable:
         self.slots: list[int] = [-1] * 1024
         self.entries: list[list] = []  # digest, content, smallest key, rows
 
-    def _find(self, digest: str, content: str) -> int:
+    def _find(self, digest: str, content: bytes) -> int:
         """The slot of a text, or the free one where it belongs."""
         mask = len(self.slots) - 1
         slot = int(digest[-15:], 16) & mask
@@ -41,7 +43,7 @@ class TextTable:
             slot = (slot + 1) & mask
         return slot
 
-    def add(self, digest: str, content: str, key: int | None, rows: int) -> bool:
+    def add(self, digest: str, content: bytes, key: int | None, rows: int) -> bool:
         """Count a text; False if it is new and the table has no room for it."""
         slot = self._find(digest, content)
         if self.slots[slot] >= 0:
@@ -49,7 +51,7 @@ class TextTable:
             entry[2] = key if entry[2] is None else entry[2] if key is None else min(key, entry[2])
             entry[3] += rows
             return True
-        size = len(content.encode()) + 200
+        size = len(content) + 200
         self.full |= bool(self.entries) and self.used + size > self.capacity
         if self.full:
             return False
@@ -63,6 +65,31 @@ class TextTable:
         return True
 
 
+def normalised(text: bytes) -> bytes:
+    """The text with each run of ASCII white space as one space."""
+    words = b" ".join(text.split())
+    if not words:
+        return b" " if text else b""
+    return b" " * text[:1].isspace() + words + b" " * text[-1:].isspace()
+
+
+def _with_digests(content: bool) -> Callable:
+    """Rows of ``key, text`` with the hash of the normalised text, and the text if ``content``."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            texts = batch.column("text").cast(pa.large_binary()).fill_null(b"").to_pylist()
+            texts = [normalised(t) for t in texts]
+            digests = pa.array([hashlib.sha256(t).hexdigest() for t in texts])
+            columns = {"key": batch.column("key"), "digest": digests}
+            if content:
+                ones = pa.array([1] * len(texts), pa.int64())
+                columns = {"digest": digests, "content": pa.array(texts, pa.binary()), "keep_id": batch.column("key"), "group_size": ones}
+            yield pa.record_batch(columns)
+
+    return digest
+
+
 def _through_table(capacity: int, keep_content: bool) -> Callable:
     """Merge the copies within a partition; what doesn't fit passes with its content.
 
@@ -82,7 +109,7 @@ def _through_table(capacity: int, keep_content: bool) -> Callable:
             yield pa.record_batch(
                 {
                     "digest": pa.array(digests, pa.string()),
-                    "content": pa.array(contents if keep_content else [None] * len(entries), pa.string()),
+                    "content": pa.array(contents if keep_content else [None] * len(entries), pa.binary()),
                     "keep_id": pa.array(keys, pa.int64()),
                     "group_size": pa.array(rows, pa.int64()),
                 }
@@ -91,33 +118,29 @@ def _through_table(capacity: int, keep_content: bool) -> Callable:
     return merge
 
 
-def distinct_texts(texts: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """One row per distinct ``content``: ``digest``, smallest ``keep_id``, summed ``group_size``."""
-    spark = texts.sparkSession
-    size = texts.agg(F.sum(F.octet_length("content") + 200)).first()[0] or 0
-    left = texts.select("digest", "content", "keep_id", "group_size").mapInArrow(
-        _through_table(table_bytes // 2, True), _TEXTS
-    )
-    done, level = [], 0
+def distinct_texts(rows: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """One row per distinct normalised ``text``: ``digest``, smallest ``keep_id``, ``group_size``.
+
+    ``rows`` has ``key`` and ``text``.
+    """
+    spark = rows.sparkSession
+    digest, merge = _with_digests(content=True), _through_table(table_bytes // 2, keep_content=True)
+    size = rows.agg(F.sum(F.octet_length("text") + 200)).first()[0] or 0
+    # Copies within a task are merged before they are dealt out.
+    left = rows.mapInArrow(lambda batches: merge(digest(batches)), _TEXTS)
+    done, level = None, 0
     while level == 0 or size:
         buckets = max(-(-2 * size // table_bytes), 1)
         path = fresh_work_path(spark, f"distinct-texts-{level}")
         dealt = left.repartition(buckets, F.xxhash64("digest", F.lit(level)))
-        dealt.mapInArrow(_through_table(table_bytes, False), _TEXTS).write.parquet(path)
+        dealt.mapInArrow(_through_table(table_bytes, keep_content=False), _TEXTS).write.parquet(path)
         merged = spark.read.schema(_TEXTS).parquet(path)
-        done.append(merged.where("content is null").drop("content"))
+        found = merged.where("content is null").drop("content")
+        done = found if done is None else done.union(found)
         left = merged.where("content is not null")
         size = left.agg(F.sum(F.octet_length("content") + 200)).first()[0] or 0
         level += 1
-    out = done[0]
-    for more in done[1:]:
-        out = out.union(more)
-    return out
-
-
-def normalised(text: Column) -> Column:
-    """The text with each run of ASCII white space as one space; null is empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return done
 
 
 def exact_copies(
@@ -131,15 +154,11 @@ def exact_copies(
     Of rows that repeat both key and text exactly one is kept. Other columns are
     ignored.
     """
-    content = normalised(F.col(text))
-    rows = docs.select(F.col(key).cast("bigint").alias("key"), content.alias("content"))
-    rows = rows.withColumn("digest", F.sha2("content", 256))
-    groups = distinct_texts(
-        rows.select("digest", "content", F.col("key").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size")),
-        table_bytes,
-    )
+    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).cast("string").alias("text"))
+    groups = distinct_texts(rows, table_bytes)
+    rows = rows.mapInArrow(_with_digests(content=False), "key bigint, digest string")
     repeat = F.row_number().over(Window.partitionBy("key", "digest").orderBy(F.lit(0)))
-    numbered = rows.select("key", "digest").withColumn("repeat", repeat)
+    numbered = rows.withColumn("repeat", repeat)
     return numbered.join(groups, "digest").select(
         F.col("key").alias(key),
         "keep_id",

@@ -19,12 +19,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlens.llm.blocks import BLOCK_BYTES, UNCOUNTED, in_blocks, with_totals
-from supportlens.llm.words import distinct, mix, word_hashes
+from supportlens.llm.words import mix, word_hashes
 
 SCORES = (
     "key bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -55,12 +56,20 @@ def _sequences(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.concatenate([[0], *sizes]).cumsum()
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and for each value its place among them."""
+    found, known = pd.factorize(values)
+    order = np.argsort(known)
+    place = np.empty(len(known), np.int64)
+    place[order] = np.arange(len(known))
+    return known[order], place[found]
+
+
 def _levels(
     tokens: np.ndarray, bounds: np.ndarray, training: np.ndarray, order: int
 ) -> tuple[np.ndarray, np.ndarray, list[_Level]]:
     """Words as numbers, the vocabulary, and the distinct n-grams of each length."""
-    vocabulary = distinct(tokens)
-    words = np.searchsorted(vocabulary, tokens)
+    vocabulary, words = _numbered(tokens)
     trained = np.repeat(training, np.diff(bounds))
     place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
     size = len(vocabulary)
@@ -77,8 +86,7 @@ def _levels(
     for k in range(1, order):
         at = np.flatnonzero(place >= k)
         codes = ids[at - 1] * size + words[at]
-        known = distinct(codes)
-        found = np.searchsorted(known, codes)
+        known, found = _numbered(codes)
         shorter = np.empty(len(known), np.int64)
         shorter[found] = ids[at]
         context = levels[-1].hashes[known // size]
@@ -100,7 +108,7 @@ class Automaton:
     """States are numbered level by level, 0 being the empty context."""
 
     words: int
-    arcs: np.ndarray  # state * words + word, sorted
+    arcs: pd.Index  # state * words + word
     log_probs: np.ndarray
     next_states: np.ndarray
     backoff: np.ndarray
@@ -112,8 +120,8 @@ class Automaton:
         todo, states = np.arange(len(states)), states.copy()
         while len(todo):
             wanted = states[todo] * self.words + words[todo]
-            found = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
-            hit = self.arcs[found] == wanted
+            found = self.arcs.get_indexer(wanted)
+            hit = found >= 0
             scores[todo[hit]] += self.log_probs[found[hit]]
             ahead[todo[hit]] = self.next_states[found[hit]]
             todo = todo[~hit]
@@ -169,7 +177,8 @@ def _automaton(levels: list[_Level], totals: list[np.ndarray], base: np.ndarray,
         if not last:
             backoff.append(np.log10(prior / (counts + prior)))
             failure.append(below)
-    return Automaton(size, *map(np.concatenate, (arcs, log_probs, ahead, backoff, failure)))
+    arrays = map(np.concatenate, (log_probs, ahead, backoff, failure))
+    return Automaton(size, pd.Index(np.concatenate(arcs)), *arrays)
 
 
 def score_texts(

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from supportlens.llm.words import sliced
 
@@ -48,6 +48,15 @@ def _encode(tokenizer: Tokenizer, text: str) -> Encoded:
     return found.ids, found.offsets
 
 
+def _encode_all(tokenizer: Tokenizer, texts: list[str], threads: bool) -> list[Encoding]:
+    """Encode the texts, side by side if ``threads``.
+
+    Threads pay for the pieces of one long text only: other tasks use the cores.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads else "false"
+    return tokenizer.encode_batch(texts, add_special_tokens=False)
+
+
 def join_encoded(tokenizer: Tokenizer, text: str, left: Encoded, right: Encoded, cut: int) -> Encoded:
     """The encoding of ``text`` from those of its parts before and after ``cut``.
 
@@ -111,7 +120,7 @@ def halves(text: str, size: int = PIECE) -> list[str]:
 def encode_unbroken(tokenizer: Tokenizer, text: str, size: int = PIECE) -> list[int]:
     """Token ids of a text of any length by joining encoded pieces."""
     pieces = halves(text, size)
-    found = tokenizer.encode_batch(pieces, add_special_tokens=False)  # on several threads
+    found = _encode_all(tokenizer, pieces, threads=len(pieces) > 1)
     return join_pieces(tokenizer, pieces, [(x.ids, x.offsets) for x in found])
 
 
@@ -143,7 +152,7 @@ class TextEncoder:
             self.known.clear()
             new = list({w for words in split for w in words})
         short = [w for w in new if len(w) <= PIECE]
-        found = self.tokenizer.encode_batch([w.decode() for w in short], add_special_tokens=False)
+        found = _encode_all(self.tokenizer, [w.decode() for w in short], threads=False)
         for word, encoding in zip(short, found, strict=True):
             self.known[word] = _packed(encoding.ids)
         for word in (w for w in new if len(w) > PIECE):
@@ -175,6 +184,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, key: str = "doc_id", ids
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # other tasks use the cores
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)
