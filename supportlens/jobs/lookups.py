@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from supportlens.operators import customers, lookups
 from supportlens.plans import table_functions
 from supportlens.sources import tables
+from supportlens.sources.catalogs import typed_plans
 from supportlens.sources.tables import read_table
 from supportlens.functions.columns import utc_date
 from supportlens.session import ensure_schema, work_path
@@ -164,3 +165,10 @@ def plan_device_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.catalog_gaps(read_table(spark, data_dir, "subscribers"),
                                   read_table(spark, data_dir, "plans"),
                                   read_table(spark, data_dir, "devices"))
+
+
+def churn_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers who recently spoke of cancelling, with complaints, plan and status."""
+    return customers.churn_signals(read_table(spark, data_dir, "interactions"),
+                                   read_table(spark, data_dir, "subscribers"),
+                                   typed_plans(read_table(spark, data_dir, "plans")))

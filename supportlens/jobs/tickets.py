@@ -75,3 +75,14 @@ def duplicate_article_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_backlog_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets opened and resolved per category and week, with hours to resolve."""
     return tickets.weekly_backlog(ticket_records(spark, data_dir))
+
+
+def agent_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets resolved per agent and week, with typical and slow resolution hours."""
+    return tickets.agent_workload(ticket_records(spark, data_dir))
+
+
+def assistant_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed or abstained assistant traces that a support ticket followed."""
+    return tickets.assistant_escalations(read_table(spark, data_dir, "spans"),
+                                         ticket_records(spark, data_dir))

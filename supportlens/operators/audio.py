@@ -8,9 +8,6 @@ shape the model returns.
 
 from __future__ import annotations
 
-import base64
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,32 +16,7 @@ from supportlens.operators.inference import Backend, inference_fallback
 from supportlens.operators.traces import transcript_text
 
 
-class TextEchoSpeechBackend(Backend):
-    """Offline stand-in for a speech model: "transcribes" UTF-8 text bytes.
-
-    Accepts ``dataframe_split`` bodies whose column is a string and
-    ``inputs`` bodies; rejects an integer column name, as some endpoints do.
-    Bytes that are not UTF-8 text fail, as real audio would for this double.
-    """
-
-    name = "text-echo-speech"
-
-    def complete(self, body: str) -> str:
-        request = json.loads(body)
-        if "dataframe_split" in request:
-            split = request["dataframe_split"]
-            if not all(isinstance(c, str) for c in split["columns"]):
-                raise ValueError("column names must be strings")
-            payload = split["data"][0][0]
-        else:
-            payload = request["inputs"][0]
-        text = base64.b64decode(payload).decode("utf-8").strip()
-        if not text:
-            return json.dumps({"predictions": []})
-        return json.dumps({"predictions": [{"text": text}]})
-
-
-def transcribe(recordings: DataFrame, backend: Backend | None = None) -> DataFrame:
+def transcribe(recordings: DataFrame, backend: Backend) -> DataFrame:
     """One transcript per recording: path, transcript, error, the winning
     request shape and the raw response.
 
@@ -52,7 +24,6 @@ def transcribe(recordings: DataFrame, backend: Backend | None = None) -> DataFra
     ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so
     large recordings never pile up in one Python batch.
     """
-    backend = backend or TextEchoSpeechBackend()
     encoded = recordings.select("path", b64("content").alias("_b64"))
     called = inference_fallback(encoded, "path", request_shapes(F.col("_b64")), backend)
     parsed = transcript_text(called.select(F.col("path").alias("span_id"), "response"),

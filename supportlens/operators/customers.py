@@ -369,13 +369,13 @@ def repeat_contacts(interactions: DataFrame, days: int = 7) -> DataFrame:
 
 def catalog_gaps(subscribers: DataFrame, plans: DataFrame, devices: DataFrame) -> DataFrame:
     """Per region: subscribers, and those with a missing or unknown plan or
-    device id. The catalogs are small fixed tables and are broadcast."""
+    device id. Spark broadcasts the catalogs while they are small."""
     plan_ids = plans.select(F.col("plan_id").alias("_plan")).distinct()
     device_ids = devices.select(F.col("device_id").alias("_device")).distinct()
     tagged = (
         subscribers.select("customer_id", "region", "plan_id", "device_id")
-        .join(F.broadcast(plan_ids), F.col("plan_id") == F.col("_plan"), "left")
-        .join(F.broadcast(device_ids), F.col("device_id") == F.col("_device"), "left")
+        .join(plan_ids, F.col("plan_id") == F.col("_plan"), "left")
+        .join(device_ids, F.col("device_id") == F.col("_device"), "left")
     )
     return tagged.groupBy("region").agg(
         F.count(F.lit(1)).alias("subscribers"),
@@ -384,3 +384,31 @@ def catalog_gaps(subscribers: DataFrame, plans: DataFrame, devices: DataFrame) -
         F.count_if(F.col("device_id").isNull()).alias("missing_device"),
         F.count_if(F.col("device_id").isNotNull() & F.col("_device").isNull()).alias("unknown_device"),
     )
+
+
+#: Issue categories that count as complaints, trimmed and lower-cased.
+COMPLAINTS = ("technical", "billing", "return", "device exchange")
+
+
+def churn_signals(interactions: DataFrame, subscribers: DataFrame, plans: DataFrame,
+                  as_of: Column | None = None, days: int = 90) -> DataFrame:
+    """Subscribers who mentioned cancelling in the ``days`` up to ``as_of`` (the
+    latest interaction if None), with their complaints, plan and status.
+
+    ``plans`` is the typed plan catalog.
+    """
+    as_of = interactions.agg(F.max("date_time")).scalar() if as_of is None else as_of
+    age = F.unix_micros(as_of) - F.unix_micros("date_time")
+    recent = interactions.where(F.col("customer_id").isNotNull()).select(
+        "interaction_id", "customer_id", "date_time", "issue_category", "issue_description")
+    recent = unique_by(recent.where((age >= 0) & (age < days * 86_400_000_000)), "interaction_id")
+    mention = F.coalesce(F.rlike("issue_description", F.lit(r"(?iu)(?<![\p{L}\p{N}])cancel")), F.lit(False))
+    counts = recent.groupBy("customer_id").agg(
+        F.count_if(mention).alias("cancel_mentions"),
+        F.max(F.when(mention, F.col("date_time"))).alias("last_mention_at"),
+        F.count_if(trimmed_lower("issue_category").isin(*COMPLAINTS)).alias("complaints"),
+    ).where("cancel_mentions > 0")
+    names = plans.groupBy("plan_id").agg(F.min("plan_name").alias("plan_name"))
+    return subscribers.join(counts, "customer_id").join(names, "plan_id", "left").select(
+        "customer_id", "full_name", "status", "plan_id", "plan_name",
+        "cancel_mentions", "last_mention_at", "complaints")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from supportlens.functions.columns import name_key, prompt_column, trimmed_lower, wall_clock_micros
 from supportlens.operators.inference import Backend, batch_infer
+from supportlens.operators.traces import agent_pick, retrieved_chunks, unique_spans_by_trace
 from supportlens.sources.records import unique_documents
 
 # The triage instruction: the prompt is this text immediately followed by the
@@ -184,3 +185,55 @@ def weekly_backlog(records: DataFrame) -> DataFrame:
     return opened.unionByName(closed).groupBy("category", "week").agg(
         F.sum("o").cast("long").alias("opened"), F.sum("r").cast("long").alias("resolved"),
         F.avg("hours").alias("mean_hours_to_resolve"))
+
+
+def agent_workload(records: DataFrame) -> DataFrame:
+    """Resolved tickets per agent and week (Monday start, US Pacific date), with
+    the median and 90th percentile of hours from creation to resolution."""
+    created = wall_clock_micros("created", TICKET_TIME_ZONE)
+    resolved = wall_clock_micros("resolved", TICKET_TIME_ZONE)
+    return unique_tickets(records).where(F.col("resolved").isNotNull()).select(
+        "agent_id", F.date_trunc("week", "resolved").cast("date").alias("week_start"),
+        ((resolved - created) / F.lit(3_600_000_000.0)).alias("hours"),
+    ).groupBy("agent_id", "week_start").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.percentile("hours", F.lit(0.5)).alias("median_hours"),
+        F.percentile("hours", F.lit(0.9)).alias("p90_hours"))
+
+
+def assistant_escalations(spans: DataFrame, records: DataFrame) -> DataFrame:
+    """Assistant traces that failed or abstained and the same customer's first
+    ticket within two days.
+
+    A trace abstained when it ended without a retrieved chunk and without a
+    successful tool call. Traces and tickets meet in two-day slots, so a
+    customer with very many of both doesn't pair them all.
+    """
+    window = 48 * 3_600_000_000
+    chunks = F.coalesce(F.size(retrieved_chunks("output")), F.lit(0))
+    traces = unique_spans_by_trace(spans).groupBy("trace_id").agg(
+        agent_pick().alias("a"),
+        F.bool_or((F.col("kind") == "RETRIEVER") & (chunks > 0)).alias("retrieved"),
+        F.bool_or((F.col("kind") == "TOOL") & F.col("status").eqNullSafe("OK")).alias("acted"),
+    )
+    outcome = F.when(F.col("a.status") == "ERROR", "failed").when(
+        F.col("a.end_ts").isNotNull() & ~F.col("retrieved") & ~F.col("acted"), "abstained")
+    started = F.unix_micros("a.start_ts")
+    slot = F.floor(started / F.lit(window))
+    asked = traces.select(
+        "trace_id", F.col("a.user_id").alias("customer_id"), F.col("a.version").alias("version"),
+        F.col("a.input").alias("question"), outcome.alias("outcome"), started.alias("_started"),
+        F.explode(F.array(slot, slot + 1)).alias("_slot"),
+    ).where(F.col("outcome").isNotNull())
+    opened = unique_tickets(records).select(
+        "customer_id", "ticket_id", F.col("category").alias("ticket_category"),
+        wall_clock_micros("created", TICKET_TIME_ZONE).alias("_created"),
+    ).withColumn("_slot", F.floor(F.col("_created") / F.lit(window)))
+    met = asked.join(opened, ["customer_id", "_slot"]).where(
+        F.col("_created").between(F.col("_started"), F.col("_started") + window))
+    trace = ["trace_id", "customer_id", "version", "question", "outcome", "_started"]
+    return met.groupBy(*trace).agg(
+        F.min(F.struct("_created", "ticket_id", "ticket_category")).alias("t")
+    ).select(
+        *trace[:-1], "t.ticket_id", "t.ticket_category",
+        ((F.col("t._created") - F.col("_started")) / F.lit(3_600_000_000.0)).alias("hours_to_ticket"))

@@ -8,6 +8,7 @@ test session) do we create a private folder and register it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,8 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this application.
 
     Uses the SparkContext's checkpoint directory if one is set, else the
-    ``spark.checkpoint.dir`` setting; if neither exists, creates a private
-    folder (suitable only for a single-machine session) and registers it.
+    ``spark.checkpoint.dir`` setting. If neither exists, a single-machine session
+    gets a private folder; on a cluster, where executors couldn't see it, that is
+    an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="supportlens-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

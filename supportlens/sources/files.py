@@ -68,7 +68,7 @@ def binary_scan(spark: SparkSession, root: str, glob: str | None = None) -> Data
     # binaryFile shows local paths as ``file:/x``; the qualified root is ``file:/x`` too.
     return scanned.select(
         F.when(F.startswith(F.col("path"), F.lit(prefix)),
-               F.substring(F.col("path"), len(prefix) + 1, 1 << 30))
+               F.substr(F.col("path"), F.lit(len(prefix) + 1)))
         .otherwise(F.col("path")).alias("rel_path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
