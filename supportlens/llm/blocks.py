@@ -43,6 +43,16 @@ def _bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, np.array(firsts, dtype=np.uint64)), len(keys))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, as sorted and small numbers compress well that way."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    parts = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(parts.T).reshape(-1).view(kind)
+
+
 def _send(
     block: int, keys: np.ndarray, weights: np.ndarray, buckets: int, kind: type
 ) -> pa.Table:
@@ -52,15 +62,15 @@ def _send(
         {
             "bucket": pa.array(range(buckets), pa.int32()),
             "block": pa.array([block] * buckets, pa.int32()),
-            "keys": pa.array([keys[p].astype(kind).tobytes() for p in parts], pa.binary()),
-            "weights": pa.array([weights[p].tobytes() for p in parts], pa.binary()),
+            "keys": pa.array([_packed(keys[p].astype(kind)) for p in parts], pa.binary()),
+            "weights": pa.array([_packed(weights[p]) for p in parts], pa.binary()),
         }
     )
 
 
 def _add_up(asked: pa.Table, kind: type) -> pa.Table:
-    keys = [np.frombuffer(k, dtype=kind) for k in asked["keys"].to_pylist()]
-    weights = [np.frombuffer(w, dtype=np.uint32) for w in asked["weights"].to_pylist()]
+    keys = [_unpacked(k, kind) for k in asked["keys"].to_pylist()]
+    weights = [_unpacked(w, np.uint32) for w in asked["weights"].to_pylist()]
     every = np.concatenate(keys)
     order = np.argsort(every)
     every = every[order]
@@ -72,7 +82,7 @@ def _add_up(asked: pa.Table, kind: type) -> pa.Table:
         else np.zeros(0, np.int64)
     )
     counted = totals[(known & kind(1)) == 0]
-    answers = [totals[np.searchsorted(known, k)].tobytes() for k in keys]
+    answers = [_packed(totals[np.searchsorted(known, k)]) for k in keys]
     n = asked.num_rows
     return pa.table(
         {
@@ -110,7 +120,7 @@ def with_totals(
 
     def answer(block: pa.Table, totals: pa.Table) -> pa.Table:
         totals = totals.sort_by("bucket")
-        found = np.frombuffer(b"".join(totals["totals"].to_pylist()), dtype=np.int64)
+        found = np.concatenate([_unpacked(t, np.int64) for t in totals["totals"].to_pylist()])
         sums = sum(totals["key_count"].to_pylist()), sum(totals["weight_sum"].to_pylist())
         return use(block, keys_of(block)[0], found, sums)
 

@@ -186,7 +186,7 @@ def score_texts(
     training: Column,
     key: str = "doc_id",
     text: str = "text",
-    order: int = 2,
+    order: int = 3,
     prior: float = 200.0,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from supportlens.llm.scoring import score_texts
+from supportlens.llm.scoring import document_scores, score_texts
 
 from .helpers import ODD_TEXTS, docs, random_texts, words
 
@@ -47,6 +47,14 @@ def test_equals_one_big_table(spark, order):
         assert rows[i] == pytest.approx(want, rel=1e-9), i
 
 
+def test_documents_are_scored_with_two_words_of_context(spark, tmp_path):
+    texts = random_texts(60)
+    docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in document_scores(spark, str(tmp_path)).collect()}
+    expected = plain_scores(texts, lambda i: not rows[i]["held_out"], 3, 200.0)
+    assert [rows[i]["score"] for i in range(60)] == pytest.approx([x[-1] for x in expected], rel=1e-9)
+
+
 def test_context_helps_on_texts_it_has_not_seen(spark):
     """Made-up texts in which each word names the next."""
     texts = [" ".join(f"w{(i + k) % 50}" for k in range(60)) for i in range(200)]
