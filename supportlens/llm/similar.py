@@ -56,7 +56,7 @@ def _fingerprint(shingles: np.ndarray) -> tuple[int, int]:
 def _describe(docs: DataFrame, key: str, text: str, n: int, percent: int, block_bytes: int) -> DataFrame:
     """Size and fingerprint of every text's set; for texts that may have a
     partner, also the n-grams that occur elsewhere, rare ones first, and how many
-    of these a partner must touch. Of equal sets in a block, one carries them."""
+    of these a partner must touch. Of equal sets in a block, one with a key carries them."""
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     blocks, count = in_blocks(rows, "key", "text", block_bytes)
 
@@ -67,14 +67,14 @@ def _describe(docs: DataFrame, key: str, text: str, n: int, percent: int, block_
 
     def use(block: pa.Table, keys: np.ndarray, totals: np.ndarray, _: tuple[int, int]) -> pa.Table:
         rows, seen = [], set()
-        for shingles in _sets(block["text"], n):
+        for named, shingles in zip(block["key"].is_valid().to_pylist(), _sets(block["text"], n), strict=True):
             size, prints = len(shingles), _fingerprint(shingles)
             uses = totals[np.searchsorted(keys, shingles)]
             shared = uses > 1
             # A partner has at least percent of these n-grams, so it has one of the first ones.
             first = size - (-(-size * percent // 100)) + 1 - int(size - shared.sum())
             carried = None
-            if size and first > 0 and prints not in seen:
+            if named and size and first > 0 and prints not in seen:
                 seen.add(prints)
                 rare_first = np.lexsort((shingles[shared], uses[shared]))
                 carried = shingles[shared][rare_first].view(np.int64)
