@@ -2,15 +2,15 @@
 
 Texts become templates: each number, name and unit is a placeholder of its type.
 Windows of template words are joined by hash with those of the benchmark. Where
-they meet, the values behind the placeholders must correspond: a value of the
-benchmark item always becomes the same value in the document, and the other way
-round. That holds for copies and for questions with new parameters, and rarely
-for texts that only share a pattern.
+they meet, the values behind the placeholders must correspond over a run of at
+least one window: a value of the benchmark item always becomes the same value in
+the document, and the other way round. That holds for copies and for questions
+with new parameters, and rarely for texts that only share a pattern.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -145,18 +145,38 @@ class Benchmark:
             order = np.argsort(hashes, kind="stable")
             self.windows.append(Windows(size, hashes[order], items[order], places[order]))
 
-    def _agrees(self, text: Templates, begin: int, item: int, windows: list[tuple[int, int]]) -> tuple[int, int] | None:
-        """Words covered by windows at the same distance, and changed slots; None if values don't correspond."""
+    def _longest_run(self, text: Templates, begin: int, item: int, windows: list[tuple[int, int]]) -> tuple[int, int] | None:
+        """Words and changed slots of the longest run whose values correspond; None if no window lies in one.
+
+        The windows are at the same distance; the run is made of the words that they cover.
+        """
         covered = sorted({p + i for p, size in windows for i in range(size)})
-        forth, back, changed = {}, {}, 0
-        for p in covered:
-            i, j = self.templates.bounds[item] + p, begin + p
-            if self.templates.is_slot[i]:
-                a, b = int(self.templates.raw[i]), int(text.raw[j])
-                if forth.setdefault(a, b) != b or back.setdefault(b, a) != a:
-                    return None
+        window_ending = {p + size - 1: p for p, size in windows}
+        forth, back, uses = {}, {}, Counter()
+        left, changed, last_window, best = 0, 0, -1, None
+
+        def values(p: int) -> tuple[int, int] | None:
+            i = self.templates.bounds[item] + p
+            return (int(self.templates.raw[i]), int(text.raw[begin + p])) if self.templates.is_slot[i] else None
+
+        for right, p in enumerate(covered):
+            if pair := values(p):
+                a, b = pair
+                while forth.get(a, b) != b or back.get(b, a) != a:
+                    if old := values(covered[left]):
+                        uses[old] -= 1
+                        changed -= old[0] != old[1]
+                        if not uses[old]:
+                            del forth[old[0]], back[old[1]]
+                    left += 1
+                forth[a], back[b] = b, a
+                uses[pair] += 1
                 changed += a != b
-        return len(covered), changed
+            last_window = window_ending.get(p, last_window)
+            if last_window >= covered[left]:
+                found = right - left + 1, changed
+                best = max(best or found, found, key=lambda x: (x[0], -x[1]))
+        return best
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item id, matched and all words of the item, and changed slots of each leak."""
@@ -174,7 +194,7 @@ class Benchmark:
                     meetings[int(rows[i]), int(w.items[k]), begin].append((int(w.places[k]), w.size))
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for (row, item, begin), windows in meetings.items():
-            if found := self._agrees(text, begin, item, windows):
+            if found := self._longest_run(text, begin, item, windows):
                 best[row, item] = max(best.get((row, item), (0, 0)), found, key=lambda x: (x[0], -x[1]))
         for (row, item), (matched, changed) in best.items():
             size = int(self.templates.bounds[item + 1] - self.templates.bounds[item])
@@ -194,7 +214,8 @@ def find_leaks(
 
     One row per document and item: ``key``, ``item_id``, ``matched_words`` of
     ``item_words``, and ``changed_slots``, the placeholders with another value than
-    in the item. An item shorter than the window must occur as a whole; one with
+    in the item. Both are those of the longest run in which each value of the item
+    has one value in the document. An item shorter than the window must occur as a whole; one with
     fewer than four plain words is never found. Items with the same text count as
     the one with the smallest id. Null and empty texts hold nothing and null item
     ids are skipped; a repeated document is reported as often as it occurs. Other

@@ -26,11 +26,25 @@ def test_copies_and_new_parameters_are_found(spark, monkeypatch):
         *random_texts(100),
     ]
     found = leaks(spark, texts)
-    assert set(found) == {(0, 1), (1, 1), (3, 3)}
+    assert set(found) == {(0, 1), (1, 1), (2, 1), (3, 3)}
     assert found[0, 1]["changed_slots"] == 0 and found[1, 1]["changed_slots"] > 4
+    assert 8 <= found[2, 1]["matched_words"] < found[1, 1]["matched_words"]
     monkeypatch.setattr(templates, "ITEMS_AT_ONCE", 1)
     assert leaks(spark, texts) == found
 
 
+def test_a_conflicting_value_ends_a_run_but_not_the_search(spark):
+    """Made-up variants of a made-up question."""
+    item = "We know that Maria and also Maria saw 5 of the 5 red birds near the old mill by the river."
+    texts = [
+        item.replace("also Maria", "also Robert"),
+        item.replace("5 of the 5", "6 of the 7"),
+        "We know that Maria and also Robert saw 6 of the 7 red cats",
+    ]
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found = {r["doc_id"]: (r["matched_words"], r["changed_slots"]) for r in find_leaks(docs(spark, texts), items).collect()}
+    assert found == {0: (17, 1), 1: (12, 1)}
+
+
 def test_no_rows(spark):
     assert not leaks(spark, [])
