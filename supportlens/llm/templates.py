@@ -1,7 +1,8 @@
 """Benchmark leaks in documents, also with changed numbers, names and units.
 
 Texts become templates: each number, name and unit is a placeholder of its type.
-Windows of template words are joined by hash with those of the benchmark. Where
+Windows of template words are joined by hash with those of the benchmark, and so
+are windows of the words as written, which may hold few plain words. Where
 they meet, the values behind the placeholders must correspond over a run of at
 least one window: a value of the benchmark item always becomes the same value in
 the document, and the other way round. That holds for copies and for questions
@@ -24,7 +25,8 @@ from supportlens.llm.words import distinct, hash_spans, mix, ngram_hashes, slice
 LEAKS = "key bigint, item_id bigint, matched_words int, item_words int, changed_slots int"
 WINDOW = 8
 ITEMS_AT_ONCE = 20_000  # benchmark items that a worker holds; more take further passes
-_LEAST_LITERALS = 4  # plain words in a window; fewer say too little
+_LEAST_LITERALS = 4  # plain words in a window with placeholders; fewer say too little
+_LEAST_WORDS = 4  # words of an item; fewer occur in any text by chance
 
 #: Units that may follow a number.
 UNITS = (
@@ -104,22 +106,25 @@ def canonical(column: pa.Array) -> Templates:
 
 @dataclass
 class Windows:
-    """Template windows of benchmark items, sorted by hash."""
+    """Windows of benchmark items, as in the template or as written, sorted by hash."""
 
     size: int
+    as_written: bool
     hashes: np.ndarray
     items: np.ndarray
     places: np.ndarray
 
 
 def _windows(
-    templates: Templates, size: int, rows: np.ndarray, literal_start: bool = False
+    templates: Templates, size: int, rows: np.ndarray, literal_start: bool = False, as_written: bool = False
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, row and place in the row of each window that lies in one of the rows and says enough.
 
     With ``literal_start``, only windows that begin with a placeholder, taken as written.
+    With ``as_written``, windows of the words without placeholders, which all say enough.
     """
-    hashes = ngram_hashes(templates.words, size, templates.raw if literal_start else None)
+    words = templates.raw if as_written else templates.words
+    hashes = ngram_hashes(words, size, templates.raw if literal_start else None)
     starts = np.repeat(templates.bounds[:-1], np.diff(templates.bounds))[: len(hashes)]
     row = np.repeat(np.arange(len(templates.bounds) - 1), np.diff(templates.bounds))[: len(hashes)]
     at = np.arange(len(hashes))
@@ -127,7 +132,7 @@ def _windows(
     literals = size - (slots[at + size] - slots[at])
     if literal_start:
         literals = np.where(templates.is_slot[at], literals + 1, 0)
-    good = (at + size <= templates.bounds[1:][row]) & rows[row] & (literals >= _LEAST_LITERALS)
+    good = (at + size <= templates.bounds[1:][row]) & rows[row] & (as_written | (literals >= _LEAST_LITERALS))
     return hashes[good], row[good], (at - starts)[good]
 
 
@@ -140,10 +145,13 @@ class Benchmark:
         sizes = np.diff(self.templates.bounds)
         self.windows = []
         # An item shorter than the window is looked for as a whole.
-        for size in sorted({min(int(n), window) for n in sizes if n >= _LEAST_LITERALS}):
-            hashes, items, places = _windows(self.templates, size, np.minimum(sizes, window) == size)
-            order = np.argsort(hashes, kind="stable")
-            self.windows.append(Windows(size, hashes[order], items[order], places[order]))
+        for size in sorted({min(int(n), window) for n in sizes if n >= _LEAST_WORDS}):
+            for as_written in (False, True):
+                hashes, items, places = _windows(
+                    self.templates, size, np.minimum(sizes, window) == size, as_written=as_written
+                )
+                order = np.argsort(hashes, kind="stable")
+                self.windows.append(Windows(size, as_written, hashes[order], items[order], places[order]))
 
     def _longest_run(self, text: Templates, begin: int, item: int, windows: list[tuple[int, int]]) -> tuple[int, int] | None:
         """Words and changed slots of the longest run whose values correspond; None if no window lies in one.
@@ -185,7 +193,8 @@ class Benchmark:
         meetings: dict[tuple[int, int, int], list[tuple[int, int]]] = defaultdict(list)
         for w in self.windows:
             # The first word of a passage may look like a name where the passage was put in.
-            found = [_windows(text, w.size, all_rows, literal) for literal in (False, True)]
+            starts = (False,) if w.as_written else (False, True)
+            found = [_windows(text, w.size, all_rows, literal, w.as_written) for literal in starts]
             hashes, rows, places = map(np.concatenate, zip(*found, strict=True))
             first, last = np.searchsorted(w.hashes, hashes), np.searchsorted(w.hashes, hashes, side="right")
             for i in np.flatnonzero(last > first):
@@ -215,8 +224,9 @@ def find_leaks(
     One row per document and item: ``key``, ``item_id``, ``matched_words`` of
     ``item_words``, and ``changed_slots``, the placeholders with another value than
     in the item. Both are those of the longest run in which each value of the item
-    has one value in the document. An item shorter than the window must occur as a whole; one with
-    fewer than four plain words is never found. Items with the same text count as
+    has one value in the document. An item shorter than the window must occur as a whole. Words
+    as written always count; with changed values, a window needs four plain words. An
+    item of fewer than four words is never found. Items with the same text count as
     the one with the smallest id. Null and empty texts hold nothing and null item
     ids are skipped; a repeated document is reported as often as it occurs. Other
     columns are ignored.

@@ -46,5 +46,14 @@ def test_a_conflicting_value_ends_a_run_but_not_the_search(spark):
     assert found == {0: (17, 1), 1: (12, 1)}
 
 
+def test_exact_copies_need_no_plain_words(spark):
+    """Made-up items of numbers and names."""
+    names = "John Smith met Mary Jones and Peter Brown in Paris on 5 May 2020"
+    items = spark.createDataFrame([(1, "Compute 12 * 7 + 3."), (2, names)], "item_id bigint, text string")
+    texts = ["First compute 12 * 7 + 3, then rest.", f"We heard that {names}.", "Compute 13 * 8 + 4.", names.replace("Mary", "Ann")]
+    found = {(r["doc_id"], r["item_id"], r["changed_slots"]) for r in find_leaks(docs(spark, texts), items).collect()}
+    assert found == {(0, 1, 0), (1, 2, 0), (3, 2, 0)}
+
+
 def test_no_rows(spark):
     assert not leaks(spark, [])
