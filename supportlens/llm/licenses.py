@@ -3,14 +3,17 @@
 Words that occur once in both a stretch of text and a template are anchors; the
 longest run of anchors in the same order is kept, and the gaps between them are
 aligned in the same way. The share of the template's words that have a partner
-is its coverage, so notices with changed or missing words are found too.
+is its coverage, so notices with changed or missing words are found too. Phrases
+that tell a license from its relatives must occur as they are. Where notices
+share words, as an opening does with its full text, the fullest one counts.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlens.llm.templates import canonical
-from supportlens.llm.words import sliced
+from supportlens.llm.words import distinct, sliced
 
 #: Opening words of common notices and their one-line forms.
 NOTICES = {
@@ -32,8 +35,56 @@ NOTICES = {
     "GPL-3.0, short": "This work is licensed under the GNU General Public License, version 3",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "All rights reserved": "All rights reserved",
+    "BSD, short": "Released under the BSD License",
+    "ISC, short": "Released under the ISC License",
+    "Apache, short": "Released under the Apache License",
+    "GPL-2.0, short": "This work is licensed under the GNU General Public License, version 2",
+    "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    "AGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    "EPL": "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
 }
 
+#: Phrases without which a notice is that of another license.
+TELLING = {
+    "Apache-2.0": ("Apache License", "2.0"),
+    "GPL": ("GNU General Public License",),
+    "MPL-2.0": ("Mozilla Public License", "2.0"),
+    "CC-BY": ("Creative Commons Attribution",),
+    "MIT, short": ("MIT",),
+    "GPL-3.0, short": ("GNU General Public License", "3"),
+    "BSD, short": ("BSD",),
+    "ISC, short": ("ISC",),
+    "Apache, short": ("Apache",),
+    "GPL-2.0, short": ("GNU General Public License", "2"),
+    "LGPL": ("Lesser General Public License",),
+    "AGPL": ("Affero General Public License",),
+    "EPL": ("Eclipse Public License",),
+    "MIT, full text": ("above copyright notice and this permission notice",),
+    "ISC, full text": ("above copyright notice and this permission notice",),
+    "BSD-3-Clause, full text": ("endorse or promote products",),
+    "GPL-3.0, full text": ("refers to version 3 of the GNU General Public License",),
+}
+
+_SPELLINGS = (
+    {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"},
+    {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivs"},
+    {"NC": "Non-Commercial", "SA": "Share Alike", "ND": "No Derivative Works"},
+)
+for _kind in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND"):
+    NOTICES[f"CC-BY{_kind}-4.0"] = f"Licensed under CC BY{_kind} 4.0"
+    TELLING[f"CC-BY{_kind}-4.0"] = (f"CC BY{_kind} 4.0",)
+    for _n, _words in enumerate(_SPELLINGS if _kind else ()):
+        _title = "-".join(["Creative Commons Attribution", *(_words[x] for x in _kind[1:].split("-"))])
+        _name = f"CC-BY{_kind}" + (f", spelling {_n + 1}" if _n else "")
+        if (_notice := f"This work is licensed under a {_title}") not in NOTICES.values():
+            NOTICES[_name], TELLING[_name] = _notice, (_title,)
+
+
+def full_texts() -> dict[str, str]:
+    """The texts of common licenses."""
+    texts = files("supportlens.llm").joinpath("license_texts").iterdir()
+    return {f"{x.name.removesuffix('.txt')}, full text": x.read_text(encoding="utf-8") for x in texts}
+
 
 def align(a: list, b: list) -> list[tuple[int, int]]:
     """Pairs of equal words of ``a`` and ``b`` in the order of both."""
@@ -74,8 +125,13 @@ def _longest_rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def notices(text: np.ndarray, template: np.ndarray, coverage: float) -> Iterator[tuple[int, int]]:
-    """First word and number of matched words of each place that covers the template."""
+def _holds(text: np.ndarray, phrase: np.ndarray) -> bool:
+    starts = np.flatnonzero(text[: max(0, len(text) - len(phrase) + 1)] == phrase[0])
+    return any(np.array_equal(text[i : i + len(phrase)], phrase) for i in starts)
+
+
+def notices(text: np.ndarray, template: np.ndarray, coverage: float, telling: list[np.ndarray]) -> Iterator[list[int]]:
+    """The matched words of each place that covers the template and holds the telling phrases."""
     need, width = coverage * len(template), len(template) + len(template) // 4 + 2
     hits = np.concatenate([[0], np.cumsum(np.isin(text, template))])
     starts = np.arange(len(text))
@@ -86,41 +142,85 @@ def notices(text: np.ndarray, template: np.ndarray, coverage: float) -> Iterator
         # The fullest stretch from here on holds the notice, not the words before it.
         begin = first + int(np.argmax(counts[first : first + width]))
         pairs = align(template.tolist(), text[begin : begin + width].tolist())
-        if len(pairs) >= need:
-            yield begin + pairs[0][1], len(pairs)
-            at = begin + pairs[-1][1] + 1
+        places = [begin + j for _, j in pairs]
+        if len(pairs) >= need and all(_holds(text[places[0] : places[-1] + 1], x) for x in telling):
+            yield places
+            at = places[-1] + 1
         else:
-            at = first + 1
+            # Each word further on adds one match at most.
+            missing = int(np.ceil(need - len(pairs)))
+            at = begin + missing if missing > begin - first else first + 1
+
+
+class _Known:
+    """Templates and telling phrases as word hashes, and how often each word is in each template."""
+
+    def __init__(self, templates: dict[str, str], telling: dict[str, tuple[str, ...]]):
+        hashed = lambda text: canonical(pa.array([text], pa.string())).raw
+        words = {name: hashed(text) for name, text in templates.items() if text}
+        self.words = {name: x for name, x in words.items() if len(x)}
+        self.telling = {name: [hashed(x) for x in telling.get(name, ())] for name in self.words}
+        self.vocabulary = distinct(np.concatenate([np.zeros(1, np.uint64), *self.words.values()]))
+        size = len(self.vocabulary)
+        self.uses = {n: np.bincount(np.searchsorted(self.vocabulary, x), minlength=size) for n, x in self.words.items()}
+
+    def likely(self, words: np.ndarray, bounds: np.ndarray, coverage: float) -> Iterator[tuple[str, int]]:
+        """Templates and the rows that have enough of their words, in whatever order."""
+        size = len(self.vocabulary)
+        place = np.minimum(np.searchsorted(self.vocabulary, words), size - 1)
+        known = self.vocabulary[place] == words
+        rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        codes, counts = np.unique(rows[known] * size + place[known], return_counts=True)
+        row, word = np.divmod(codes, size)
+        for name, uses in self.uses.items():
+            shared = np.bincount(row, weights=np.minimum(counts, uses[word]), minlength=len(bounds) - 1)
+            for i in np.flatnonzero(shared >= coverage * len(self.words[name])):
+                yield name, int(i)
 
 
 def find_licenses(
-    docs: DataFrame, templates: dict[str, str] | None = None, key: str = "doc_id", text: str = "text", coverage: float = 0.8
+    docs: DataFrame,
+    templates: dict[str, str] | None = None,
+    key: str = "doc_id",
+    text: str = "text",
+    coverage: float = 0.8,
+    telling: dict[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """One row per notice in a document: ``key``, ``license``, ``first_word`` and ``coverage``.
 
-    Case and punctuation don't count. Null and empty texts and templates have no
-    notice; repeated notices and repeated rows are reported each by itself. Other
-    columns are ignored.
+    ``telling`` has the phrases that a template's notices must hold as they are.
+    Without ``templates``, common licenses are looked for by their full texts, usual
+    notices and short forms. Of notices that share words, the one with most matched
+    words is reported. Case and punctuation don't count. Null and empty texts and
+    templates have no notice; repeated notices and repeated rows are reported each by
+    itself. Other columns are ignored.
     """
-    wanted = NOTICES if templates is None else templates
+    wanted = NOTICES | full_texts() if templates is None else templates
+    phrases = telling or (TELLING if templates is None else {})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {name: canonical(pa.array([notice], pa.string())).raw for name, notice in wanted.items() if notice}
-        known = {name: words for name, words in known.items() if len(words)}
+        known = _Known(wanted, phrases)
         for batch in sliced(batches, "text"):
-            found, words = [], canonical(batch.column("text"))
-            for name, template in known.items():
-                hits = np.concatenate([[0], np.cumsum(np.isin(words.raw, template))])[words.bounds]
-                for row in np.flatnonzero(np.diff(hits) >= coverage * len(template)):
-                    own = words.raw[words.bounds[row] : words.bounds[row + 1]]
-                    found += [(row, name, at, n / len(template)) for at, n in notices(own, template, coverage)]
+            words = canonical(batch.column("text"))
+            places: dict[int, list[tuple[int, float, str, list[int]]]] = defaultdict(list)
+            for name, row in known.likely(words.raw, words.bounds, coverage):
+                own, template = words.raw[words.bounds[row] : words.bounds[row + 1]], known.words[name]
+                for at in notices(own, template, coverage, known.telling[name]):
+                    places[row].append((len(at), len(at) / len(template), name, at))
+            found = []
+            for row, candidates in places.items():
+                taken: set[int] = set()
+                for _, share, name, at in sorted(candidates, reverse=True):
+                    if taken.isdisjoint(at):
+                        taken.update(at)
+                        found.append((row, name, at[0], share))
             if found:
-                rows, names, places, shares = zip(*found, strict=True)
+                rows, names, firsts, shares = zip(*found, strict=True)
                 yield pa.record_batch(
                     {
                         "key": batch.column("key").take(pa.array(rows)),
                         "license": pa.array(names),
-                        "first_word": pa.array(places, pa.int64()),
+                        "first_word": pa.array(firsts, pa.int64()),
                         "coverage": pa.array(shares, pa.float64()),
                     }
                 )

@@ -1,4 +1,4 @@
-from supportlens.llm.licenses import NOTICES, align, find_licenses
+from supportlens.llm.licenses import NOTICES, align, find_licenses, full_texts
 
 from .helpers import ODD_TEXTS, docs, random_texts
 
@@ -24,3 +24,19 @@ def test_whole_changed_and_repeated_notices(spark):
     found = sorted((r["doc_id"], r["license"], r["first_word"]) for r in find_licenses(docs(spark, texts)).collect())
     assert found == [(0, "MIT", 3), (1, "MIT", 0), *((2, "Apache-2.0", 7 * k) for k in range(3))]
     assert find_licenses(docs(spark, []), {"x": ""}).count() == 0
+
+
+def test_full_texts_and_relatives_are_told_apart(spark):
+    full = full_texts()
+    texts = {f"Before it. {text} After it.": name for name, text in full.items()}
+    texts |= {
+        "Released under the BSD License": "BSD, short",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 License": "CC-BY-SA",
+        " ".join(full["ISC, full text"].split()[12:]): "ISC, full text",
+    }
+    best = {}
+    for r in find_licenses(docs(spark, list(texts))).collect():
+        best[r["doc_id"]] = max(best.get(r["doc_id"], (0, "")), (r["coverage"] * len(full.get(r["license"], "x")), r["license"]))
+    assert [best.get(i, (0, None))[1] for i in range(len(texts))] == list(texts.values())
