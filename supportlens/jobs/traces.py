@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from supportlens.operators import evaluation, traces
+from supportlens.operators import evaluation, names, traces
 from supportlens.operators.inference import output_text_length, register_python_function
 from supportlens.operators.traces import unique_spans
-from supportlens.session import work_path
+from supportlens.session import fresh_work_path, work_path
 from supportlens.sources.tables import read_table
 
 
@@ -141,3 +141,13 @@ def eval_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     merged.write.mode("overwrite").partitionBy("version").parquet(target)
     return spark.read.parquet(target).select(
         "question_key", "question", "expected_response", F.col("version").cast("int"), "origin")
+
+
+def share_safe_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assistant questions and answers to show to outsiders: names and contact data masked.
+
+    Written as a table without user ids below the shared checkpoint folder.
+    """
+    target = fresh_work_path(spark, "share-safe-traces")
+    names.share_safe_traces(_spans(spark, data_dir), read_table(spark, data_dir, "subscribers")).write.parquet(target)
+    return spark.read.parquet(target)

@@ -8,9 +8,13 @@ stopping and restarting at any point neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from supportlens.operators import evaluation
 from supportlens.operators.traces import latency_ms
@@ -21,8 +25,8 @@ from supportlens.streaming.sinks import BatchLog, append_new, path_exists
 
 INTERACTION_COLUMNS = [f.name for f in INTERACTIONS.fields]
 LATEST_COLUMNS = ["interaction_id", "date_time", "issue_category", "issue_description", "name"]
-# Hash buckets of the span archive; a micro-batch reads only its traces' buckets.
-TRACE_BUCKETS = 64
+_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 TICKET_COLUMNS = ["path", "ticket_id", "customer_id", "category", "priority", "status", "created",
                   "resolved", "description", "resolution"]
@@ -43,6 +47,17 @@ def _start(stream: DataFrame, checkpoint: str, handler, once: bool = True,
     return query
 
 
+@contextmanager
+def _disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, on disk instead of in the heap."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def _parquet_stream(spark: SparkSession, source: str, schema, max_files: int | None = None):
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -118,32 +133,58 @@ def _regex_quote(text: str) -> str:
 
 # --- spans -------------------------------------------------------------------
 
-def trace_scoring(spark: SparkSession, source: str, spans_archive: str, scores: str,
-                  checkpoint: str, once: bool = True, max_files: int | None = None) -> DataFrame:
+class TraceSpans(StatefulProcessor):
+    """Keeps the spans of each trace; gives out a trace's whole set when it has grown.
+
+    Copies of a span change nothing. ``keep`` drops a trace's spans when none
+    has arrived for that many milliseconds (None: never).
+    """
+
+    def __init__(self, keep: int | None = None):
+        self.keep = keep
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.spans = handle.getListState("spans", "span_id string, span string", ttlDurationMs=self.keep)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        known = dict(self.spans.get())
+        arrived = {i: span for pdf in rows for i, span in zip(pdf["span_id"], pdf["span"], strict=True)}
+        new = {i: span for i, span in arrived.items() if i not in known}
+        if new:
+            # With a time limit, all are written anew so that they expire together.
+            if self.keep:
+                self.spans.put(list((known | new).items()))
+            else:
+                self.spans.appendList(list(new.items()))
+            yield pd.DataFrame({"span": list((known | new).values())})
+
+    def close(self) -> None:
+        pass
+
+
+def trace_scoring(spark: SparkSession, source: str, scores: str, checkpoint: str, once: bool = True,
+                  max_files: int | None = None, keep: int | None = None) -> DataFrame:
     """Score finished traces as spans arrive; late spans re-score their trace.
 
-    Every span is archived once (by span_id), partitioned by a hash bucket of
-    its trace_id. For the traces a batch touches, scores are recomputed from
-    all their archived spans, reading only the buckets those traces fall in,
-    and written to the score log; the archive view holds the newest score
-    per trace.
+    The spans of each trace are kept as streaming state on the executors' disks,
+    so a micro-batch costs what arrives and reads nothing written earlier. The
+    scores of the traces it touches go to the score log, whose newest row per
+    trace is the result. ``keep`` bounds the state: a trace that gets no span for
+    so many milliseconds is forgotten, and spans arriving later would be scored alone.
     """
-    stream = _parquet_stream(spark, source, SPANS, max_files).withColumn(
-        "bucket", F.pmod(F.xxhash64("trace_id"), F.lit(TRACE_BUCKETS)).cast("int"))
+    spans = _parquet_stream(spark, source, SPANS, max_files).select(
+        "trace_id", "span_id", F.to_json(F.struct(*SPANS.names), _JSON_TIMES).alias("span"))
     log = BatchLog(scores, ["trace_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, spans_archive, ["span_id"], partition_by=["bucket"])
-        touched = batch.select("trace_id", "bucket").distinct()
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        spans = (spark.read.parquet(spans_archive).where(F.col("bucket").isin(buckets))
-                 .join(touched.select("trace_id"), "trace_id", "left_semi").drop("bucket"))
-        context = evaluation.trace_context(spans).where(F.col("end_ts").isNotNull())
-        scored = evaluation.trace_scores(context).select(
-            "trace_id", "version", *evaluation.SCORE_NAMES)
-        log.write(scored, batch_id)
-
-    _start(stream, checkpoint, handle, once)
+        whole = batch.select(F.from_json("span", SPANS, _JSON_TIMES).alias("s")).select("s.*")
+        context = evaluation.trace_context(whole).where(F.col("end_ts").isNotNull())
+        log.write(evaluation.trace_scores(context).select("trace_id", "version", *evaluation.SCORE_NAMES), batch_id)
+
+    with _disk_state(spark):
+        time_mode = "ProcessingTime" if keep else "None"
+        grown = spans.groupBy("trace_id").transformWithStateInPandas(TraceSpans(keep), "span string", "Append", time_mode)
+        _start(grown, checkpoint, handle, once)
     if not path_exists(spark, scores):
         return spark.createDataFrame([], "trace_id string, version string, answer_precision double, "
                                          "groundedness double, query_relevance double, "

@@ -87,13 +87,12 @@ def test_trace_scoring_restart_equals_batch(spark, data_root, tmp_path):
     from supportlens.operators import evaluation
     data_dir = f"{data_root}/sf0.001"
     spans = spark.read.parquet(f"{data_dir}/spans.parquet")
-    src = tmp_path / "spans"
-    for i, part in enumerate(spans.randomSplit([0.5, 0.5], seed=3)):
-        part.write.mode("overwrite").parquet(str(src / f"p{i}"))
-    scores = None
-    for i in range(2):
-        scores = jobs.trace_scoring(spark, str(src / f"p[0-{i}]"), str(tmp_path / "arch"),
-                                    str(tmp_path / "scores"), str(tmp_path / f"ck{i}"))
+    # Parts of every trace arrive in each of three runs, some spans twice.
+    parts = spans.randomSplit([0.4, 0.3, 0.3], seed=3)
+    for i, part in enumerate(parts):
+        part.union(parts[0].limit(50)).coalesce(2).write.parquet(str(tmp_path / "spans" / f"p{i}"))
+        scores = jobs.trace_scoring(spark, str(tmp_path / "spans" / "p*"), str(tmp_path / "scores"),
+                                    str(tmp_path / "ck"), max_files=1)
     batch = evaluation.trace_scores(evaluation.trace_context(spans).where("end_ts IS NOT NULL")).select(
         "trace_id", "version", *evaluation.SCORE_NAMES)
     assert _rounded(scores.collect()) == _rounded(batch.collect())

@@ -1,4 +1,8 @@
 import os
+import subprocess
+import sys
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +151,12 @@ def test_embedding_similarity(spark):
                                 ([1.0], [1.0, 2.0])], "a array<double>, b array<double>")
     got = [r.s for r in df.select(text_models.embedding_similarity("a", "b").alias("s")).collect()]
     assert got == [1.0, 0.0, None, None]
+
+
+def test_a_lost_task_asks_only_its_open_batch_again(tmp_path):
+    command = [sys.executable, "-m", "tests.lost_task", str(tmp_path)]
+    done = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-3000:]
+    asked = Counter((tmp_path / "asked").read_text().split())
+    assert (tmp_path / "died").exists() and len(asked) == 100
+    assert max(asked.values()) == 2 and sum(asked.values()) - 100 <= 4
