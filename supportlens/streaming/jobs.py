@@ -225,3 +225,33 @@ def operational_metrics_stream(spark: SparkSession, source: str, target: str, ch
            output_mode="update")
     return log.read(spark).select("window_start", "window_end", "version", "requests", "users",
                                   "p50_ms", "p95_ms", "tokens", "error_rate")
+
+
+def error_alerts_stream(spark: SparkSession, source: str, target: str, checkpoint: str, once: bool = True,
+                        max_files: int | None = None, window: str = "24 hours", slide: str = "1 hour",
+                        delay: str = "3 days", min_failures: int = 2, min_rate: float = 0.1) -> DataFrame:
+    """Windows in which a version of the assistant fails too often, live.
+
+    Windows overlap: one of length ``window`` starts every ``slide``. Requests are
+    counted in streaming state until the watermark (``delay`` behind the newest
+    start) has passed their windows. Each micro-batch writes what its spans changed:
+    new and updated alerts, and a withdrawal for each window that no longer is one.
+    Readers see a window's newest row, so a withdrawn alert is gone.
+    """
+    requests = (
+        _parquet_stream(spark, source, SPANS, max_files)
+        .where((F.col("kind") == "AGENT") & F.col("status").isNotNull())
+        .select("span_id", "start_ts", "version", "status")
+        .withWatermark("start_ts", delay)
+        .dropDuplicatesWithinWatermark(["span_id"])
+    )
+    counted = requests.groupBy(F.window("start_ts", window, slide).alias("w"), "version").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == "ERROR").alias("failures"))
+    rate = F.col("failures") / F.col("requests")
+    windows = counted.where(F.col("failures") > 0).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "version", "requests", "failures",
+        rate.alias("error_rate"), ((F.col("failures") >= min_failures) & (rate >= min_rate)).alias("alert"))
+    log = BatchLog(target, ["window_start", "version"])
+    with _disk_state(spark):
+        _start(windows, checkpoint, log.write, once, output_mode="update")
+    return log.read(spark).where("alert").drop("alert")

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from supportlens.operators import customers
+from supportlens.sources.schemas import SPANS
 from supportlens.streaming import jobs
 from supportlens.streaming.sinks import append_new
 
@@ -100,3 +101,44 @@ def test_trace_scoring_restart_equals_batch(spark, data_root, tmp_path):
 
 def _rounded(rows):
     return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in rows), key=repr)
+
+
+def plain_alerts(spans, min_failures=2, min_rate=0.1):
+    """Count the requests of every hourly window by going through all spans."""
+    hour, counts = 3600, {}
+    for start, version, status in spans:
+        first = int(start.timestamp()) // hour * hour - 23 * hour
+        for window in range(first, first + 24 * hour, hour):
+            n, failed = counts.get((window, version), (0, 0))
+            counts[window, version] = n + 1, failed + (status == "ERROR")
+    return {k: v for k, v in counts.items() if v[1] >= min_failures and v[1] / v[0] >= min_rate}
+
+
+def test_alerts_are_withdrawn_and_survive_restarts(spark, tmp_path):
+    # Made-up requests: two early failures, then successes in the same hours, then a late failure and a copy.
+    def span(i, hour, status, version="v1"):
+        start = dt.datetime(2025, 3, 1, tzinfo=UTC) + dt.timedelta(hours=hour)
+        return (f"t{i}", f"s{i}", None, "AGENT", "a", start, start, status, "q", "a", 1, "u", version, start)
+
+    runs = [[span(0, 30, "ERROR"), span(1, 31, "ERROR"), span(2, 40, "OK", "v2")],
+            [span(i, 30.5, "OK") for i in range(10, 40)] + [span(0, 30, "ERROR"), span(3, 41, "ERROR", "v2")],
+            [span(4, 60, "ERROR", "v2"), span(5, 61, None, "v2"), span(3, 41, "ERROR", "v2")]]
+    seen, sizes = {}, []
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, SPANS).coalesce(1).write.parquet(str(tmp_path / "in" / f"p{i}"))
+        live = jobs.error_alerts_stream(spark, str(tmp_path / "in" / "p*"), str(tmp_path / "out"), str(tmp_path / "ck"))
+        seen |= {row[1]: (row[5], row[12], row[7]) for row in rows if row[7]}
+        found = {(int(r.window_start.timestamp()), r.version): (r.requests, r.failures) for r in live.collect()}
+        assert found == plain_alerts(seen.values())
+        sizes.append(len([key for key in found if key[1] == "v1"]))
+    assert sizes[0] > sizes[1]
+
+
+def test_alerts_equal_counting_every_window(spark, small_dir):
+    from supportlens.jobs import streams
+
+    spans = spark.read.parquet(f"{small_dir}/spans.parquet").where("kind = 'AGENT' and status is not null")
+    rows = spans.dropDuplicates(["span_id"]).select("start_ts", "version", "status").collect()
+    live = streams.stream_error_alerts(spark, small_dir).collect()
+    assert {(int(r.window_start.timestamp()), r.version): (r.requests, r.failures) for r in live} == plain_alerts(rows)
+    assert all((r.window_end - r.window_start) == dt.timedelta(hours=24) for r in live)
