@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlens.functions.columns import prompt_column as prompt_expr
-from supportlens.operators import lookups, tickets
+from supportlens.operators import filtered_search, lookups, tickets
 from supportlens.session import ensure_schema, work_path
 from supportlens.sources import catalogs, records
 from supportlens.sources.tables import qualified_name, read_table, table_write
@@ -86,3 +86,8 @@ def assistant_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed or abstained assistant traces that a support ticket followed."""
     return tickets.assistant_escalations(read_table(spark, data_dir, "spans"),
                                          ticket_records(spark, data_dir))
+
+
+def resolution_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each open ticket, how the most similar solved tickets of its category were resolved."""
+    return filtered_search.resolution_suggestions(ticket_records(spark, data_dir), k)
