@@ -33,7 +33,7 @@ def operational_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_anomalies(spark: SparkSession, data_dir: str, n: int = 7, z: float = 3.0) -> DataFrame:
     """Days whose request volume departs from the trailing mean, per version."""
-    return traces.metric_anomalies(operational_metrics(spark, data_dir), n, z)
+    return traces.metric_anomalies(traces.request_counts(_spans(spark, data_dir)), n, z)
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +151,13 @@ def share_safe_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     target = fresh_work_path(spark, "share-safe-traces")
     names.share_safe_traces(_spans(spark, data_dir), read_table(spark, data_dir, "subscribers")).write.parquet(target)
     return spark.read.parquet(target)
+
+
+def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own time of each kind of step per assistant version, and the time lost to failed steps."""
+    return traces.latency_breakdown(_spans(spark, data_dir))
+
+
+def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far model judges agree with human experts on the same traces, per quality metric."""
+    return evaluation.judge_agreement(read_table(spark, data_dir, "assessments"))

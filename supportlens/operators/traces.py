@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from supportlens.session import reliable_checkpoint
 from supportlens.functions.columns import col_, utc_date
 from supportlens.operators.common import unique_by
+from supportlens.operators.percentiles import exact_percentiles
 
 RETRIEVED_TYPE = "array<struct<chunk_id:string,rank:int,score:double,text:string>>"
 
@@ -98,19 +99,28 @@ def _bucket(bucket: str) -> Column:
     raise ValueError(f"bucket must be 'day' or 'hour', not {bucket!r}")
 
 
+def request_counts(spans: DataFrame, bucket: str = "day") -> DataFrame:
+    """Requests per UTC day (or hour) and version."""
+    return agent_spans(spans).groupBy(_bucket(bucket), "version").agg(F.count(F.lit(1)).alias("requests"))
+
+
 def operational_metrics(spans: DataFrame, bucket: str = "day") -> DataFrame:
     """Per UTC day (or hour) and version: requests, distinct users, exact
     latency p50 and p95 (linear interpolation), tokens and error rate."""
-    a = agent_spans(spans).withColumn("_lat", latency_ms())
-    return a.groupBy(_bucket(bucket), "version").agg(
+    a = reliable_checkpoint(agent_spans(spans).select(
+        _bucket(bucket), "version", "user_id", "tokens", "status", latency_ms().alias("latency")))
+    totals = a.groupBy(bucket, "version").agg(
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("user_id").alias("users"),
-        F.percentile(F.col("_lat"), F.lit(0.5)).alias("p50_ms"),
-        F.percentile(F.col("_lat"), F.lit(0.95)).alias("p95_ms"),
         F.coalesce(F.sum("tokens"), F.lit(0)).cast("long").alias("tokens"),
         F.try_divide(F.count_if(F.col("status") == "ERROR").cast("double"),
                      F.count("status").cast("double")).alias("error_rate"),
     )
+    latencies = exact_percentiles(a, [bucket, "version"], "latency", {"p50_ms": 0.5, "p95_ms": 0.95})
+    latencies = latencies.withColumnsRenamed({bucket: "_bucket", "version": "_version"})
+    same = F.col(bucket).eqNullSafe(F.col("_bucket")) & F.col("version").eqNullSafe(F.col("_version"))
+    return totals.join(latencies, same, "left").select(
+        bucket, "version", "requests", "users", "p50_ms", "p95_ms", "tokens", "error_rate")
 
 
 def metric_anomalies(metrics: DataFrame, n: int = 7, z: float = 3.0,
@@ -152,42 +162,79 @@ def approx_distinct_users(spans: DataFrame, rsd: float = 0.01) -> DataFrame:
     ).select("day", "version", "requests", F.least("_users", "requests").alias("users"))
 
 
-def span_tree_depth(spans: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def span_tree_depth(spans: DataFrame) -> DataFrame:
     """Depth and root of every span, walking parent links within each trace.
 
-    Breadth-first from the roots: each level joins the current frontier to
-    the children index on (trace_id, parent_span_id). Spans never reached
-    (their chain meets a missing parent or a cycle) get null depth and root.
-    The spans and every level are checkpointed to shared storage, so each
-    iteration starts from a short lineage and survives executor loss.
+    Each span points to an ancestor; in every round it takes over the pointer
+    of the span it points to, which doubles its reach. So the rounds grow with the
+    logarithm of the deepest tree. A round that brings no span to its root is
+    the last: what is left hangs on a missing parent or a cycle and gets null
+    depth and root. Rounds are checkpointed to shared storage.
     """
-    s = unique_spans(spans).select("trace_id", "span_id", "parent_span_id").transform(reliable_checkpoint)
-    children = s.where(F.col("parent_span_id").isNotNull()).select(
-        "trace_id", "span_id", F.col("parent_span_id").alias("_parent"))
-    frontier = s.where(F.col("parent_span_id").isNull()).select(
-        F.col("trace_id").alias("_t"), F.col("span_id").alias("_s"),
-        F.col("span_id").alias("_root"))
-    levels = [frontier.select("_t", "_s", F.lit(0).alias("_depth"), "_root")]
-    depth = 0
+    pointer = F.struct(F.coalesce("parent_span_id", "span_id").alias("up"),
+                       F.when(F.col("parent_span_id").isNull(), 0).otherwise(1).alias("steps"))
+    links = reliable_checkpoint(unique_spans(spans).select(
+        "trace_id", "span_id", pointer.alias("p"), F.col("parent_span_id").isNull().alias("rooted")))
     while True:
-        depth += 1
-        nxt = children.join(
-            frontier, (children["trace_id"] == frontier["_t"]) & (children["_parent"] == frontier["_s"])
-        ).select(F.col("trace_id").alias("_t"), F.col("span_id").alias("_s"), "_root")
-        nxt = nxt.transform(reliable_checkpoint)
-        if nxt.isEmpty():
+        ahead = links.select(F.col("trace_id").alias("_trace"), F.col("span_id").alias("_span"),
+                             F.col("p").alias("_p"), F.col("rooted").alias("_rooted"))
+        walking = links.where(~F.col("rooted")).join(
+            ahead, (F.col("trace_id") == F.col("_trace")) & (F.col("p.up") == F.col("_span"))).select(
+            "trace_id", "span_id",
+            F.struct(F.col("_p.up").alias("up"), (F.col("p.steps") + F.col("_p.steps")).alias("steps")).alias("p"),
+            F.col("_rooted").alias("rooted"))
+        walking = reliable_checkpoint(walking)
+        links = links.where("rooted").unionByName(walking)
+        if walking.where("rooted").isEmpty():
             break
-        levels.append(nxt.select("_t", "_s", F.lit(depth).alias("_depth"), "_root"))
-        frontier = nxt
-    reached = levels[0]
-    for i, level in enumerate(levels[1:], start=1):
-        reached = reached.unionByName(level)
-        if i % checkpoint_every == 0:
-            reached = reached.transform(reliable_checkpoint)
-    return s.join(reached, (s["trace_id"] == reached["_t"]) & (s["span_id"] == reached["_s"]),
-                  "left").select(
-        "trace_id", "span_id", F.col("_depth").cast("int").alias("depth"),
-        F.col("_root").alias("root_span_id"))
+    found = links.where("rooted").select(F.col("trace_id").alias("_trace"), F.col("span_id").alias("_span"), "p")
+    every = unique_spans(spans).select("trace_id", "span_id")
+    return every.join(found, (F.col("trace_id") == F.col("_trace")) & (F.col("span_id") == F.col("_span")), "left").select(
+        "trace_id", "span_id", F.col("p.steps").cast("int").alias("depth"), F.col("p.up").alias("root_span_id"))
+
+
+def own_times(spans: DataFrame) -> DataFrame:
+    """Each span's duration without the time in which a direct child runs, in milliseconds.
+
+    Spans without an end, or ending before they start, are ignored, also as
+    children. Children are swept by start time next to their parent, so time that
+    several of them share counts once; parts outside the parent don't count.
+    """
+    timed = unique_spans_by_trace(spans).where("end_ts >= start_ts").select(
+        "trace_id", "span_id", "parent_span_id", "version", "kind", "status",
+        F.unix_micros("start_ts").alias("start"), F.unix_micros("end_ts").alias("end"))
+    # Every span stands under its own id, and once more under its parent's.
+    own = F.struct(F.col("span_id").alias("node"), F.lit(True).alias("own"))
+    child = F.struct(F.col("parent_span_id").alias("node"), F.lit(False).alias("own"))
+    placed = timed.withColumn("at", F.explode(F.array(own, child))).select("*", "at.*").where(
+        F.col("own") | (F.col("node") != F.col("span_id")))
+    family = Window.partitionBy("trace_id", "node")
+    placed = placed.withColumns({
+        "first": F.max(F.when(F.col("own"), F.col("start"))).over(family),
+        "last": F.max(F.when(F.col("own"), F.col("end"))).over(family),
+    }).where(F.col("first").isNotNull())
+    inside = placed.withColumns({"start": F.greatest("start", "first"), "end": F.least("end", "last")})
+    before = family.orderBy("own", "start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest("start", F.max("end").over(before))
+    covered = inside.withColumn("covered", F.when(~F.col("own"), F.greatest(F.col("end") - reached, F.lit(0))))
+    return covered.groupBy("trace_id", "node").agg(
+        *[F.max(F.when(F.col("own"), F.col(c))).alias(c) for c in ("version", "kind", "status")],
+        ((F.max("last") - F.max("first") - F.coalesce(F.sum("covered"), F.lit(0))) / 1000.0).alias("own_ms"),
+    ).withColumnRenamed("node", "span_id")
+
+
+def latency_breakdown(spans: DataFrame) -> DataFrame:
+    """Where response time goes: own time per version and kind of step, the part
+    lost to failed steps, each kind's share of its version, and the 95th percentile."""
+    times = reliable_checkpoint(own_times(spans))
+    group = ["version", "kind"]
+    failed = F.when(F.col("status") == "ERROR", F.col("own_ms")).otherwise(0.0)
+    sums = times.groupBy(*group).agg(F.count(F.lit(1)).alias("spans"), F.sum("own_ms").alias("own_ms"),
+                                     F.sum(failed).alias("failed_ms"))
+    slow = exact_percentiles(times, group, "own_ms", {"p95_ms": 0.95})
+    total = F.sum("own_ms").over(Window.partitionBy("version"))
+    return sums.join(slow, group).select(
+        *group, "spans", "own_ms", F.when(total != 0, F.col("own_ms") / total).alias("share"), "failed_ms", "p95_ms")
 
 
 def _typed(doc: Column, path: str, kind: str) -> Column:
