@@ -52,9 +52,11 @@ def section_after(text: str | Column, marker: str) -> Column:
     """Text after the line ``marker`` and the ``---`` line after it, up to the
     next line that is exactly ``---`` or the end; trimmed; null when absent."""
     t = F.concat(F.lit("\n"), col_(text))
-    head = r"\n" + _escape(marker) + r"\n(?:[^\n]*\n)*?---(?=\n|$)"  # the line feed may begin the next rule
+    # The line feed after a rule may begin the next one. Lines are passed by a plain ".*?", as a
+    # repeated group would take a stack frame for each of them.
+    head = r"(?s)\n" + _escape(marker) + r"\n(?:.*?\n)??---(?=\n|$)"
     present = t.rlike(head)
-    body = F.regexp_extract(t, r"(?s)" + head + r"(.*?)(?:\n---(?:\n|$)|$)", 1)
+    body = F.regexp_extract(t, head + r"(.*?)(?:\n---(?:\n|$)|$)", 1)
     return F.when(present, strip_ws(body))
 
 

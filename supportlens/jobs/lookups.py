@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlens.operators import customers, lookups
+from supportlens.operators import customers, lookups, timeline
 from supportlens.plans import table_functions
-from supportlens.sources import tables
+from supportlens.sources import records, tables
 from supportlens.sources.catalogs import typed_plans
 from supportlens.sources.tables import read_table
 from supportlens.functions.columns import utc_date
@@ -172,3 +172,10 @@ def churn_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.churn_signals(read_table(spark, data_dir, "interactions"),
                                    read_table(spark, data_dir, "subscribers"),
                                    typed_plans(read_table(spark, data_dir, "plans")))
+
+
+def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's interactions, tickets, return requests and assistant questions in order of time."""
+    interactions, files, returns, spans = (
+        read_table(spark, data_dir, name) for name in ("interactions", "ticket_files", "return_requests", "spans"))
+    return timeline.customer_timeline(interactions, records.ticket_records(files), returns, spans)

@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from supportlens.operators import text_models
 from supportlens.sources import catalogs, csv, files, records
 
 # Made-up ticket and article files exercising the parser's edge cases.
@@ -127,3 +128,19 @@ def test_weekly_backlog(spark):
                                      "created timestamp_ntz, resolved timestamp_ntz")
     got = {r.week: (r.opened, r.resolved, r.mean_hours_to_resolve) for r in weekly_backlog(df).collect()}
     assert got == {dt.date(2025, 3, 3): (3, 1, 24.0), dt.date(2025, 3, 10): (0, 1, 71.0)}
+
+
+def test_very_long_texts_are_parsed(spark):
+    # A made-up ticket with 100,000 lines before its rule, and 20,000 repeats of a word.
+    lines = "line\n" * 100_000
+    contents = {"a": f"Ticket ID: T1\n---\nDESCRIPTION:\n{lines}---\nBroken.\n---\n", "b": f"Ticket ID: T2\n---\nDESCRIPTION:\n{lines}"}
+    files = spark.createDataFrame([(k, bytearray(v.encode())) for k, v in contents.items()], "path string, content binary")
+    found = {r.path: (r.ticket_id, r.description, r.resolution) for r in records.ticket_records(files).collect()}
+    assert found == {"a": ("T1", "Broken.", None), "b": ("T2", None, None)}
+    # A domain has at most 127 labels; what has more isn't an address, and doesn't end the job either.
+    texts = ["Very " + "very " * 20_000 + "good", "x@" + "a." * 126 + "com", "x@" + "a." * 5_000 + "com"]
+    words = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
+    fixed = [r.t for r in words.select(text_models.fix_grammar("t").alias("t")).collect()]
+    assert fixed[0] == "Very good"
+    masked = [r.t for r in words.select(text_models.mask_entities("t")[0].alias("t")).collect()]
+    assert masked == [texts[0], "[EMAIL]", texts[2]]
