@@ -30,6 +30,8 @@ from supportlens.session import fresh_work_path, reliable_checkpoint
 
 _SETS = "key bigint, n_shingles bigint, print_a bigint, print_b bigint, shingles array<bigint>, n_first int"
 _PART_SHINGLES = 2_000_000  # of a cluster or a group of clusters that one task joins
+_PART_WORK = 1_000_000_000  # sets times n-grams of a cluster that one task compares at most
+_AT_ONCE = 1 << 16  # n-grams of a subtree that are compared in one go
 
 
 def ngram_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -96,17 +98,59 @@ class _Node:
 
     grams: np.ndarray
     depth: int  # n-grams on the path, this edge included
+    first: int  # place of the first set through this node, in the tree's order
+    last: int = 0  # and after the last one
     least_size: int = 1 << 62
     longest: int = 0  # n-grams on the longest path through this node
     ends: list[int] = field(default_factory=list)  # sets that end here
     children: list[_Node] = field(default_factory=list)
+    small: list[_Node] = field(default_factory=list)  # neighbouring small children, taken together
 
 
-def prefix_tree(sets: list[np.ndarray], sizes: list[int]) -> _Node:
-    """A tree of sorted number sequences in which common beginnings are stored once."""
-    root = _Node(np.zeros(0, np.int64), 0)
+@dataclass
+class PrefixTree:
+    """Sorted number sequences whose common beginnings are stored once.
+
+    All sequences also stand one after another in ``grams``, in the order of the
+    tree, so that those below any node are one slice.
+    """
+
+    root: _Node
+    order: np.ndarray  # the sets' positions in the given list
+    grams: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
+def _gather_small(root: _Node, starts: np.ndarray) -> None:
+    """Below large nodes, put neighbouring small subtrees together as far as they can be compared in one go."""
+    todo = [root]
+    while todo:
+        node = todo.pop()
+        if starts[node.last] - starts[node.first] <= _AT_ONCE:
+            continue
+        children, node.children = node.children, []
+        for child in children:
+            if starts[child.last] - starts[child.first] > _AT_ONCE:
+                node.children.append(child)
+                continue
+            before = node.small[-1] if node.small else None
+            if before and before.last == child.first and starts[child.last] - starts[before.first] <= _AT_ONCE:
+                before.last = child.last
+                before.least_size = min(before.least_size, child.least_size)
+                before.longest = max(before.longest, child.longest)
+            else:
+                none = node.grams[:0]
+                node.small.append(_Node(none, node.depth, child.first, child.last, child.least_size, child.longest))
+        todo += node.children
+
+
+def prefix_tree(sets: list[np.ndarray], sizes: list[int]) -> PrefixTree:
+    """Store sets of numbers, each sorted and not empty."""
+    order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
+    root = _Node(np.zeros(0, np.int64), 0, 0)
     path, before = [root], root.grams
-    for i in sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes()):
+    for place, i in enumerate(order):
         own = sets[i]
         n = min(len(own), len(before))
         unlike = np.flatnonzero(own[:n] != before[:n])
@@ -115,45 +159,55 @@ def prefix_tree(sets: list[np.ndarray], sizes: list[int]) -> _Node:
             node = path.pop()
             if path[-1].depth < common:  # cut the edge where the sets part
                 upper = common - path[-1].depth
-                fork = _Node(node.grams[:upper], common, node.least_size, node.longest, [], [node])
+                fork = _Node(node.grams[:upper], common, node.first, node.last, node.least_size, node.longest, [], [node])
                 node.grams = node.grams[upper:]
                 path[-1].children[-1] = fork
                 path.append(fork)
         if len(own) > common:
-            leaf = _Node(own[common:], len(own))
+            leaf = _Node(own[common:], len(own), place)
             path[-1].children.append(leaf)
             path.append(leaf)
         path[-1].ends.append(i)
         for node in path:
+            node.last = place + 1
             node.least_size = min(node.least_size, sizes[i])
             node.longest = max(node.longest, len(own))
         before = own
-    return root
+    starts = np.cumsum([0, *(len(sets[i]) for i in order)])
+    _gather_small(root, starts)
+    return PrefixTree(root, np.array(order), np.concatenate([sets[i] for i in order]), starts, np.array(sizes)[order])
 
 
-def partners(tree: _Node, own: np.ndarray, size: int, sizes: list[int], percent: int, marks: np.ndarray) -> Iterator[int]:
+def partners(tree: PrefixTree, own: np.ndarray, size: int, percent: int, marks: np.ndarray) -> Iterator[int]:
     """The sets in the tree whose Jaccard similarity with ``own`` reaches ``percent``.
 
-    ``size`` and ``sizes`` may count n-grams beyond those in the tree. ``marks``
-    is an all-false array over all n-gram numbers, left as it was.
+    ``size`` and the tree's sizes may count n-grams beyond those in the tree.
+    ``marks`` is an all-zero array over all n-gram numbers, left as it was. Small
+    subtrees are compared as a whole.
     """
-    marks[own] = True
-    todo = [(tree, 0)]
+    marks[own] = 1
+    todo = [(tree.root, 0, len(own))]
     while todo:
-        node, overlap = todo.pop()
+        node, overlap, ahead = todo.pop()
         if len(node.grams):
             overlap += int(np.count_nonzero(marks[node.grams]))
             ahead = len(own) - int(np.searchsorted(own, node.grams[-1], side="right"))
-        else:
-            ahead = len(own)
         most = overlap + min(ahead, node.longest - node.depth)
         if (100 + percent) * most < percent * (size + node.least_size):
             continue
-        for i in node.ends:
-            if (100 + percent) * overlap >= percent * (size + sizes[i]):
-                yield i
-        todo += [(child, overlap) for child in node.children]
-    marks[own] = False
+        begin, end = tree.starts[node.first], tree.starts[node.last]
+        if end - begin <= _AT_ONCE:
+            starts = tree.starts[node.first : node.last] - begin
+            overlaps = np.add.reduceat(marks[tree.grams[begin:end]], starts, dtype=np.int64)
+            alike = (100 + percent) * overlaps >= percent * (size + tree.sizes[node.first : node.last])
+            yield from tree.order[node.first + np.flatnonzero(alike)].tolist()
+            continue
+        # Sets that end at a node come before the longer ones that pass through it.
+        ending = tree.sizes[node.first : node.first + len(node.ends)]
+        alike = (100 + percent) * overlap >= percent * (size + ending)
+        yield from tree.order[node.first + np.flatnonzero(alike)].tolist()
+        todo += [(child, overlap, ahead) for child in node.children + node.small]
+    marks[own] = 0
 
 
 def _numbered(shingles: list[np.ndarray]) -> tuple[list[np.ndarray], int]:
@@ -167,15 +221,21 @@ def _numbered(shingles: list[np.ndarray]) -> tuple[list[np.ndarray], int]:
 
 def link(keys: list[int], sizes: list[int], shingles: list[np.ndarray], asking: list[bool], percent: int) -> list[tuple[int, int]]:
     """Links that tie together the sets which ``asking`` ones reach; none is lost,
-    but sets that are tied already aren't compared again."""
+    but sets that are tied already aren't compared again.
+
+    If all ask, those tied to the first one needn't: a link of theirs to a set
+    outside its group is found when that set asks.
+    """
     sets, n = _numbered(shingles)
-    tree, marks = prefix_tree(sets, sizes), np.zeros(n, dtype=bool)
+    tree, marks = prefix_tree(sets, sizes), np.zeros(n, dtype=np.uint8)
     group, members = list(range(len(keys))), {i: [i] for i in range(len(keys))}
-    links = []
+    links, all_ask = [], all(asking)
     for i in (i for i, asks in enumerate(asking) if asks):
         if len(members) == 1:
             break
-        for j in partners(tree, sets[i], sizes[i], sizes, percent, marks):
+        if all_ask and i and group[i] == group[0]:
+            continue
+        for j in partners(tree, sets[i], sizes[i], percent, marks):
             a, b = sorted((group[i], group[j]), key=lambda g: len(members[g]))
             if a != b:
                 links.append((keys[i], keys[j]))
@@ -211,9 +271,13 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Enough links between the sets of each cluster to tie every group together."""
     rows = sets.join(clusters, "key").withColumn("weight", F.size("shingles"))
     sizes = rows.groupBy("cluster").agg(
-        F.sum("weight").alias("total"), F.max_by("key", F.struct("n_ties", -F.col("key"))).alias("hub")
+        F.sum("weight").alias("total"),
+        F.count("*").alias("n_sets"),
+        F.max_by("key", F.struct("n_ties", -F.col("key"))).alias("hub"),
     )
-    sizes = sizes.withColumn("parts", F.ceil(F.col("total") / _PART_SHINGLES).cast("int"))
+    # Cut in p parts, a cluster gives each task a p-th of its sets and of its n-grams.
+    work = F.sqrt(F.col("total") * F.col("n_sets") / _PART_WORK)
+    sizes = sizes.withColumn("parts", F.ceil(F.greatest(F.col("total") / _PART_SHINGLES, work)).cast("int"))
     rows = reliable_checkpoint(rows.join(sizes, "cluster"))
     total = rows.agg(F.sum("weight")).first()[0] or 0
     bins = max(1, -(-total // _PART_SHINGLES), rows.sparkSession.sparkContext.defaultParallelism)
