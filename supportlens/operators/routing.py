@@ -123,16 +123,20 @@ def cited_answers(questions: DataFrame, top_chunks: DataFrame, chunks: DataFrame
 
 def consolidated_answers(routed: DataFrame, answers: DataFrame, history: DataFrame,
                          key: str = "trace_id") -> DataFrame:
-    """One response per request from the specialist its route names."""
-    lookup = routed.join(history.withColumnRenamed("name", "customer_name"), "customer_name", "left")
-    joined = lookup.join(answers.select(key, "citations", "answer"), key, "left")
+    """One response per request from the specialist its route names.
+
+    ``answers`` need only hold the knowledge requests. Each route is joined with its own
+    specialist's results, so requests without a customer name never meet on it.
+    """
     is_lookup = F.col("route") == "lookup"
-    rows = F.coalesce(F.col("history_rows"), F.lit(0))
-    lookup_reply = F.concat(F.lit("Order history for "), F.col("customer_name"), F.lit(": "),
-                            rows.cast("string"), F.lit(" issue categories on record."))
-    return joined.select(
-        key, "route", "customer_name",
-        F.when(is_lookup, rows).cast("int").alias("history_rows"),
-        F.when(is_lookup, F.array().cast("array<string>")).otherwise(
-            F.coalesce(F.col("citations"), F.array().cast("array<string>"))).alias("citations"),
-        F.when(is_lookup, lookup_reply).otherwise(F.col("answer")).alias("response"))
+    found = routed.where(is_lookup).join(history.withColumnRenamed("name", "customer_name"), "customer_name", "left")
+    rows = F.coalesce(F.col("history_rows"), F.lit(0)).cast("int")
+    none = F.array().cast("array<string>")
+    reply = F.concat(F.lit("Order history for "), F.col("customer_name"), F.lit(": "), rows.cast("string"),
+                     F.lit(" issue categories on record."))
+    lookups = found.select(key, "route", "customer_name", rows.alias("history_rows"), none.alias("citations"),
+                           reply.alias("response"))
+    told = routed.where(~is_lookup).join(answers.select(key, "citations", "answer"), key, "left")
+    return lookups.unionByName(told.select(
+        key, "route", "customer_name", F.lit(None).cast("int").alias("history_rows"),
+        F.coalesce("citations", none).alias("citations"), F.col("answer").alias("response")))
