@@ -1,10 +1,11 @@
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from supportlens.jobs import reference_sql as ref
 from supportlens.jobs import retrieval as jobs
-from supportlens.operators import retrieval, routing
+from supportlens.operators import retrieval, routing, vector_codes
 from tests.helpers import duckdb_rows, rows_of
 
 
@@ -79,6 +80,26 @@ def test_vector_search_matches_sql_and_approx_recall(spark, data_root):
     assert recall >= 0.9
 
 
+def test_codes_find_neighbours_without_moving_vectors(spark):
+    # Made-up vectors of 30 dimensions in loose clusters; the last piece is padded.
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(40, 30))
+    vectors = centres[rng.integers(0, 40, 6000)] + rng.normal(size=(6000, 30)) * 0.6
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    usable = retrieval.usable_vectors(rows)
+    queries = retrieval.query_batch(usable, 20)
+    found = vector_codes.vector_search_approx(usable, queries, k=10, shortlist=100)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(vec_id" not in plan
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for r in found.collect():
+        likeness = unit @ unit[r.query_id]
+        assert abs(likeness[r.vec_id] - r.cosine) < 1e-9 and r.vec_id != r.query_id
+        hits += r.vec_id in np.argsort(-likeness)[:11]
+    assert hits >= 0.9 * 200
+
+
 def test_routing_prefers_longest_whole_word_name(spark):
     # Made-up customers and assistant requests.
     subs = spark.createDataFrame([("1", "Ana Ruiz"), ("2", "Ana Ruiz Lopez"), ("3", "Bo"), ("4", "Zoë Ng")],
