@@ -102,29 +102,50 @@ def ticket_landing(spark: SparkSession, folder: str, target: str, checkpoint: st
                    once: bool = True, max_files: int | None = None) -> DataFrame:
     """Parse ticket files as they land in a folder tree; each file once.
 
-    The binary file source skips zero-length files, so each micro-batch also
-    adds empty files not landed yet, as rows with null fields.
+    The file source passes over zero-length files and doesn't come back to a file it
+    has seen. So after the stream has caught up, files that were empty at first and
+    have content now are landed too (by ``land_passed_over``, to be called from time
+    to time beside a stream that runs on). Files that are still empty are part of
+    the result, as rows with null fields, and not of the target.
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     root = _qualified_root(spark, folder) + "/"
-    stream = reader.load(folder).select(
-        F.regexp_replace(F.col("path"), "^" + _regex_quote(root), "").alias("path"),
-        F.col("modificationTime").alias("modification_time"), "length", "content")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch
-        empties = _empty_files(spark, folder, None)
-        if empties:
-            listed = spark.createDataFrame(
-                [(p[len(root):] if p.startswith(root) else p, m, n, c) for p, m, n, c in empties], FILES)
-            rows = rows.unionByName(listed)
+        append_new(ticket_records(batch).select(*TICKET_COLUMNS), target, ["path"])
+
+    _start(_relative(reader.load(folder), root), checkpoint, handle, once)
+    if once:
+        land_passed_over(spark, folder, target)
+    empties = [(p.removeprefix(root), m, n, c) for p, m, n, c in _empty_files(spark, folder, None)]
+    rows = ticket_records(spark.createDataFrame(empties, FILES)).select(*TICKET_COLUMNS)
+    if not path_exists(spark, target):
+        return rows
+    landed = spark.read.parquet(target).select(*TICKET_COLUMNS)
+    return landed.unionByName(rows.join(landed.select("path"), "path", "left_anti"))
+
+
+def land_passed_over(spark: SparkSession, folder: str, target: str) -> None:
+    """Land the files with content that the target lacks. Lists the folder tree, and reads only those files."""
+    root = _qualified_root(spark, folder) + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    # Without the content column, the scan opens no file.
+    listed = files.load(folder).where("length > 0").select("path")
+    if path_exists(spark, target):
+        landed = spark.read.parquet(target).select(F.concat(F.lit(root), "path").alias("path"))
+        listed = listed.join(landed, "path", "left_anti")
+    missing = [r["path"] for r in listed.collect()]
+    if missing:
+        rows = _relative(files.load(missing), root)
         append_new(ticket_records(rows).select(*TICKET_COLUMNS), target, ["path"])
 
-    _start(stream, checkpoint, handle, once)
-    return spark.read.parquet(target).select(*TICKET_COLUMNS)
+
+def _relative(files: DataFrame, root: str) -> DataFrame:
+    return files.select(F.regexp_replace(F.col("path"), "^" + _regex_quote(root), "").alias("path"),
+                        F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 def _regex_quote(text: str) -> str:

@@ -71,6 +71,10 @@ def test_ticket_landing_includes_empty_files_once(spark, tmp_path):
                     "support_tickets/2024/06/TICK-2.txt": None,
                     "support_tickets/2024/06/TICK-3 (1).txt": "TICK-3"}
     assert first.count() == 2
+    # A file that was empty when first seen gets its content, with and without other arrivals.
+    (folder / "TICK-2.txt").write_text("Ticket ID: TICK-2\n---\n")
+    third = {r.path: r.ticket_id for r in jobs.ticket_landing(spark, root, target, ck).collect()}
+    assert third == rows | {"support_tickets/2024/06/TICK-2.txt": "TICK-2"}
 
 
 def test_stream_metrics_match_batch_counts(spark, data_root, tmp_path):
