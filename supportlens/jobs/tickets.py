@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlens.functions.columns import prompt_column as prompt_expr
-from supportlens.operators import filtered_search, lookups, tickets
+from supportlens.operators import audits, filtered_search, lookups, tickets
 from supportlens.session import ensure_schema, work_path
 from supportlens.sources import catalogs, records
 from supportlens.sources.tables import qualified_name, read_table, table_write
@@ -91,3 +91,9 @@ def assistant_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolution_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each open ticket, how the most similar solved tickets of its category were resolved."""
     return filtered_search.resolution_suggestions(ticket_records(spark, data_dir), k)
+
+
+def outage_credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service credit granted in each outage ticket, compared with what is due."""
+    return audits.outage_credits(ticket_records(spark, data_dir), read_table(spark, data_dir, "subscribers"),
+                                 catalogs.typed_plans(read_table(spark, data_dir, "plans")))

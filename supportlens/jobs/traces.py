@@ -161,3 +161,9 @@ def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far model judges agree with human experts on the same traces, per quality metric."""
     return evaluation.judge_agreement(read_table(spark, data_dir, "assessments"))
+
+
+def knowledge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions that the assistant leaves unanswered or that users dislike: what to write articles about."""
+    return evaluation.knowledge_gaps(traces.trace_outcomes(_spans(spark, data_dir)),
+                                     read_table(spark, data_dir, "assessments"))

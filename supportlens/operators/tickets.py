@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from supportlens.functions.columns import name_key, prompt_column, trimmed_lower, wall_clock_micros
 from supportlens.operators.inference import Backend, batch_infer
-from supportlens.operators.traces import agent_pick, retrieved_chunks, unique_spans_by_trace
+from supportlens.operators.traces import trace_outcomes
 from supportlens.sources.records import unique_documents
 
 # The triage instruction: the prompt is this text immediately followed by the
@@ -205,26 +205,15 @@ def assistant_escalations(spans: DataFrame, records: DataFrame) -> DataFrame:
     """Assistant traces that failed or abstained and the same customer's first
     ticket within two days.
 
-    A trace abstained when it ended without a retrieved chunk and without a
-    successful tool call. Traces and tickets meet in two-day slots, so a
+    Traces and tickets meet in two-day slots, so a
     customer with very many of both doesn't pair them all.
     """
     window = 48 * 3_600_000_000
-    chunks = F.coalesce(F.size(retrieved_chunks("output")), F.lit(0))
-    traces = unique_spans_by_trace(spans).groupBy("trace_id").agg(
-        agent_pick().alias("a"),
-        F.bool_or((F.col("kind") == "RETRIEVER") & (chunks > 0)).alias("retrieved"),
-        F.bool_or((F.col("kind") == "TOOL") & F.col("status").eqNullSafe("OK")).alias("acted"),
-    )
-    outcome = F.when(F.col("a.status") == "ERROR", "failed").when(
-        F.col("a.end_ts").isNotNull() & ~F.col("retrieved") & ~F.col("acted"), "abstained")
-    started = F.unix_micros("a.start_ts")
+    started = F.unix_micros("start_ts")
     slot = F.floor(started / F.lit(window))
-    asked = traces.select(
-        "trace_id", F.col("a.user_id").alias("customer_id"), F.col("a.version").alias("version"),
-        F.col("a.input").alias("question"), outcome.alias("outcome"), started.alias("_started"),
-        F.explode(F.array(slot, slot + 1)).alias("_slot"),
-    ).where(F.col("outcome").isNotNull())
+    asked = trace_outcomes(spans).where(F.col("outcome").isNotNull()).select(
+        "trace_id", F.col("user_id").alias("customer_id"), "version", "question", "outcome",
+        started.alias("_started"), F.explode(F.array(slot, slot + 1)).alias("_slot"))
     opened = unique_tickets(records).select(
         "customer_id", "ticket_id", F.col("category").alias("ticket_category"),
         wall_clock_micros("created", TICKET_TIME_ZONE).alias("_created"),

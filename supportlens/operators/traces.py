@@ -51,6 +51,24 @@ def agent_pick() -> Column:
         "tokens")))
 
 
+def trace_outcomes(spans: DataFrame) -> DataFrame:
+    """Each trace's question, and whether it ``failed`` or ``abstained`` (else null).
+
+    A trace abstained when it ended without a retrieved chunk and without a
+    successful tool call. Traces without an AGENT span are left out.
+    """
+    chunks = F.coalesce(F.size(retrieved_chunks("output")), F.lit(0))
+    traces = unique_spans_by_trace(spans).groupBy("trace_id").agg(
+        agent_pick().alias("a"),
+        F.bool_or((F.col("kind") == "RETRIEVER") & (chunks > 0)).alias("retrieved"),
+        F.bool_or((F.col("kind") == "TOOL") & F.col("status").eqNullSafe("OK")).alias("acted"),
+    ).where(F.col("a").isNotNull())
+    outcome = F.when(F.col("a.status") == "ERROR", "failed").when(
+        F.col("a.end_ts").isNotNull() & ~F.col("retrieved") & ~F.col("acted"), "abstained")
+    return traces.select("trace_id", "a.user_id", "a.version", "a.start_ts", F.col("a.input").alias("question"),
+                         outcome.alias("outcome"))
+
+
 def assemble_traces(spans: DataFrame) -> DataFrame:
     """One row per trace with an AGENT span: question, answer, timing, the
     ordered retrieved chunk ids, model calls, errors and tokens."""
