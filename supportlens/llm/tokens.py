@@ -1,13 +1,13 @@
 """Byte-pair encoding and decoding of whole texts, equal to the tokenizer's own.
 
-A long run of text that the tokenizer doesn't split is cut in half again and
-again; the pieces are encoded side by side and joined pairwise in a tree. A join
-encodes a window around the cut and widens it until it agrees with a whole token
-on either side. A byte-pair encoding is right wherever each pair of neighbours
-is, so the joined tokens are those of the whole run.
-
-Where white space always separates tokens, a text is encoded word by word, and
-each worker remembers the words it has met.
+A long text is cut in half again and again; the pieces are encoded side by side
+and joined pairwise in a tree. A join encodes a window around the cut and widens
+it until it agrees with a whole token on either side. A byte-pair encoding is
+right wherever each pair of neighbours is, so the joined tokens are those of the
+whole text.
+
+Where white space always separates tokens, texts of a single piece are encoded word
+by word, and each worker remembers the words it has met.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from tokenizers import Encoding, Tokenizer
 from supportlens.llm.words import sliced
 
 MOST_WORDS = 400_000  # remembered by a worker
-PIECE = 1 << 14  # characters of unbroken text that are encoded at once
+PIECE = 1 << 14  # characters that are encoded at once
 _WINDOW = 32
+_PIECES_AT_ONCE = 64
 
 
 @lru_cache(maxsize=2)
@@ -39,13 +41,21 @@ def load_tokenizer(file: str) -> Tokenizer:
     return tokenizer
 
 
-#: Token ids with the places in the text where each token begins and ends.
-Encoded = tuple[list[int], list[tuple[int, int]]]
+class Encoded(NamedTuple):
+    """Token ids and the places in the text where each token begins and ends."""
 
+    ids: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
 
-def _encode(tokenizer: Tokenizer, text: str) -> Encoded:
-    found = tokenizer.encode(text, add_special_tokens=False)
-    return found.ids, found.offsets
+    @classmethod
+    def of(cls, found: Encoding, begin: int) -> Encoded:
+        """The tokens of a stretch of text that starts at ``begin``."""
+        places = np.array(found.offsets, np.int64).reshape(-1, 2) + begin
+        return cls(np.array(found.ids, "<u4"), places[:, 0], places[:, 1])
+
+    def part(self, first: int, last: int | None = None) -> Encoded:
+        return Encoded(*(x[first:last] for x in self))
 
 
 def _encode_all(tokenizer: Tokenizer, texts: list[str], threads: bool) -> list[Encoding]:
@@ -57,48 +67,38 @@ def _encode_all(tokenizer: Tokenizer, texts: list[str], threads: bool) -> list[E
     return tokenizer.encode_batch(texts, add_special_tokens=False)
 
 
-def join_encoded(tokenizer: Tokenizer, text: str, left: Encoded, right: Encoded, cut: int) -> Encoded:
-    """The encoding of ``text`` from those of its parts before and after ``cut``.
+def _agreed(a: Encoded, b: Encoded, begin: int, end: int) -> list[tuple[int, int]]:
+    """Places in ``a`` and ``b`` of the tokens between ``begin`` and ``end`` that are the same in both.
 
-    Places in ``right`` count from the cut.
+    Tokens that share a character with another one don't count, as they can't be told apart.
     """
-    width = _WINDOW
-    before = {span: i for i, span in enumerate(left[1])}
-    after = {(a + cut, b + cut): i for i, (a, b) in enumerate(right[1])}
-    while True:
-        begin, end = max(0, cut - width), min(len(text), cut + width)
-        ids, spans = _encode(tokenizer, text[begin:end])
-        spans = [(a + begin, b + begin) for a, b in spans]
-        # Tokens at the window's edges may be cut; look for whole ones that agree.
-        same_left = [
-            (i, before[s]) for i, s in enumerate(spans)
-            if begin + _WINDOW // 4 <= s[0] and s[1] <= cut - _WINDOW // 4 and s in before and left[0][before[s]] == ids[i]
-        ]
-        same_right = [
-            (i, after[s]) for i, s in enumerate(spans)
-            if cut + _WINDOW // 4 <= s[0] and s[1] <= end - _WINDOW // 4 and s in after and right[0][after[s]] == ids[i]
-        ]
-        if (same_left or not begin) and (same_right or end == len(text)):
-            i, k = same_left[-1] if same_left and begin else (0, 0)
-            j, m = same_right[0] if same_right and end < len(text) else (len(ids), len(right[0]))
-            return (
-                [*left[0][:k], *ids[i:j], *right[0][m:]],
-                [*left[1][:k], *spans[i:j], *((a + cut, b + cut) for a, b in right[1][m:])],
-            )
-        width *= 2
 
+    def whole(x: Encoded) -> dict[tuple[int, int, int], int]:
+        first, last = np.searchsorted(x.begins, [begin, end])
+        inner = x.part(max(0, first - 1), last + 1)
+        apart = np.concatenate([[True], inner.begins[1:] >= inner.ends[:-1], [True]])
+        kept = np.flatnonzero(apart[1:] & apart[:-1] & (inner.begins >= begin) & (inner.ends <= end))
+        rows = zip(*(column[kept].tolist() for column in inner), strict=True)
+        return dict(zip(rows, (kept + max(0, first - 1)).tolist(), strict=True))
 
-def join_pieces(tokenizer: Tokenizer, texts: list[str], encoded: list[Encoded]) -> list[int]:
-    """Join neighbouring pieces pairwise until one is left; gives its token ids."""
-    while len(texts) > 1:
-        pairs = range(0, len(texts) - 1, 2)
-        joined = [
-            join_encoded(tokenizer, texts[i] + texts[i + 1], encoded[i], encoded[i + 1], len(texts[i])) for i in pairs
-        ]
-        odd = len(texts) % 2
-        encoded = joined + encoded[-1:] * odd
-        texts = [texts[i] + texts[i + 1] for i in pairs] + texts[-1:] * odd
-    return encoded[0][0]
+    others = whole(b)
+    return [(i, others[token]) for token, i in whole(a).items() if token in others]
+
+
+def join_encoded(tokenizer: Tokenizer, text: str, left: Encoded, right: Encoded, bounds: tuple[int, int, int]) -> Encoded:
+    """The encoding of ``text`` from ``bounds[0]`` to ``bounds[2]``, from those before and after ``bounds[1]``."""
+    start, cut, stop = bounds
+    width, margin = _WINDOW, _WINDOW // 4  # tokens at the window's edges may be cut
+    while True:
+        begin, end = max(start, cut - width), min(stop, cut + width)
+        middle = Encoded.of(tokenizer.encode(text[begin:end], add_special_tokens=False), begin)
+        before = _agreed(left, middle, begin + margin, cut - margin) if begin > start else [(0, 0)]
+        after = _agreed(middle, right, cut + margin, end - margin) if end < stop else [(len(middle.ids), len(right.ids))]
+        if before and after:
+            (k, i), (j, m) = before[-1], after[0]
+            parts = left.part(0, k), middle.part(i, j), right.part(m)
+            return Encoded(*map(np.concatenate, zip(*parts, strict=True)))
+        width *= 2
 
 
 def halves(text: str, size: int = PIECE) -> list[str]:
@@ -117,11 +117,22 @@ def halves(text: str, size: int = PIECE) -> list[str]:
     return [text] if cut >= len(text) else halves(text[:cut], size) + halves(text[cut:], size)
 
 
-def encode_unbroken(tokenizer: Tokenizer, text: str, size: int = PIECE) -> list[int]:
-    """Token ids of a text of any length by joining encoded pieces."""
+def encode_long(tokenizer: Tokenizer, text: str, size: int = PIECE) -> np.ndarray:
+    """Token ids of a text of any length: its pieces are encoded, then joined pairwise until one is left."""
     pieces = halves(text, size)
-    found = _encode_all(tokenizer, pieces, threads=len(pieces) > 1)
-    return join_pieces(tokenizer, pieces, [(x.ids, x.offsets) for x in found])
+    bounds = np.cumsum([0, *map(len, pieces)]).tolist()
+    encoded: list[Encoded] = []
+    for first in range(0, len(pieces), _PIECES_AT_ONCE):
+        found = _encode_all(tokenizer, pieces[first : first + _PIECES_AT_ONCE], threads=len(pieces) > 1)
+        encoded += [Encoded.of(x, bounds[first + i]) for i, x in enumerate(found)]
+    while len(encoded) > 1:
+        joined = [
+            join_encoded(tokenizer, text, encoded[i], encoded[i + 1], tuple(bounds[i : i + 3]))
+            for i in range(0, len(encoded) - 1, 2)
+        ]
+        encoded = joined + encoded[-1:] * (len(encoded) % 2)
+        bounds = [*bounds[:-1:2], bounds[-1]]
+    return encoded[0].ids
 
 
 def splits_at_space(tokenizer: Tokenizer) -> bool:
@@ -130,12 +141,8 @@ def splits_at_space(tokenizer: Tokenizer) -> bool:
     return ids(" a\n b  c\t") == ids("a") + ids("b") + ids("c")
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
-
 class TextEncoder:
-    """Encodes texts, word by word if the tokenizer allows, and remembers words."""
+    """Encodes texts, short ones word by word if the tokenizer allows, and remembers words."""
 
     def __init__(self, file: str):
         self.tokenizer = load_tokenizer(file)
@@ -144,21 +151,20 @@ class TextEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        if not self.by_word:
-            return [_packed(encode_unbroken(self.tokenizer, text.decode())) for text in texts]
-        split = [text.split() for text in texts]
+        short = [text.split() if self.by_word and len(text) <= PIECE else None for text in texts]
+        self._learn([words for words in short if words])
+        return [
+            encode_long(self.tokenizer, text.decode()).tobytes() if words is None else b"".join(map(self.known.__getitem__, words))
+            for text, words in zip(texts, short, strict=True)
+        ]
+
+    def _learn(self, split: list[list[bytes]]) -> None:
         new = list({w for words in split for w in words if w not in self.known})
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()
             new = list({w for words in split for w in words})
-        short = [w for w in new if len(w) <= PIECE]
-        found = _encode_all(self.tokenizer, [w.decode() for w in short], threads=False)
-        for word, encoding in zip(short, found, strict=True):
-            self.known[word] = _packed(encoding.ids)
-        for word in (w for w in new if len(w) > PIECE):
-            self.known[word] = _packed(encode_unbroken(self.tokenizer, word.decode()))
-        known = self.known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        found = _encode_all(self.tokenizer, [w.decode() for w in new], threads=False)
+        self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found, strict=True))
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -166,7 +172,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
 
     The ids are those of the tokenizer without added start and end marks, over the
     whole text; marks written in the text count as such. A null text is empty and
-    has no ids. Other columns are ignored. Each worker opens ``tokenizer_file``.
+    has no ids; repeated rows are encoded each by itself. Other columns are ignored.
+    Each worker opens ``tokenizer_file``.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

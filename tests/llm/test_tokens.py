@@ -2,9 +2,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from supportlens.llm.tokens import decode_ids, encode_texts, encode_unbroken, load_tokenizer
+from supportlens.llm import tokens
+from supportlens.llm.tokens import decode_ids, encode_texts, encode_long, load_tokenizer
 
 from .helpers import ODD_TEXTS, docs, random_texts
 
@@ -29,7 +31,23 @@ def test_joined_pieces_equal_the_whole(file):
     """Made-up runs of few characters, where merges depend on far neighbours."""
     tokenizer, rng = load_tokenizer(file), random.Random(3)
     for k in range(600):
-        alphabet = rng.choice(["theanig", "ab", "a", "é日本aeI", "a1.'s'", "'st.-!", "한국어가", "e\u0301a", "-=_"])
+        alphabet = rng.choice(["theanig", "ab", "a", "é日本aeI", "a1.'s'", "'st.-!", "한국어가", "e\u0301a", "-=_", "the ani\n", " a", " \n\t.1", "\U00010410½… "])
         text = "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 500)))
         want = tokenizer.encode(text, add_special_tokens=False).ids
-        assert encode_unbroken(tokenizer, text, size=20 + k % 60) == want, text
+        assert encode_long(tokenizer, text, size=20 + k % 60).tolist() == want, text
+
+
+def test_long_documents_are_joined_from_pieces(file, data_root, monkeypatch):
+    joins, join = [], tokens.join_encoded
+    monkeypatch.setattr(tokens, "join_encoded", lambda *given: joins.append(given[-1]) or join(*given))
+    table = pq.read_table(f"{data_root}/sf0.1/documents.parquet", columns=["text"])["text"].to_pylist()
+    texts = [text for text in table if text and len(text) > tokens.PIECE]
+    encoder, tokenizer = tokens.TextEncoder(file), load_tokenizer(file)
+    for text, ids in zip(texts, encoder.encode([text.encode() for text in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(joins) >= len(texts) > 0
+
+
+def test_an_empty_table_gives_no_rows(spark, file):
+    encoded = encode_texts(docs(spark, ["a"]).where("false"), file)
+    assert decode_ids(encoded, file).collect() == []
