@@ -125,31 +125,45 @@ def _longest_rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def _holds(text: np.ndarray, phrase: np.ndarray) -> bool:
-    starts = np.flatnonzero(text[: max(0, len(text) - len(phrase) + 1)] == phrase[0])
-    return any(np.array_equal(text[i : i + len(phrase)], phrase) for i in starts)
+def _occurrences(text: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Whether the phrase stands at each place of the text."""
+    found = np.zeros(len(text), bool)
+    if len(phrase) <= len(text):
+        last = len(text) - len(phrase) + 1
+        found[:last] = np.all([text[k : k + last] == word for k, word in enumerate(phrase)], axis=0)
+    return found
+
+
+def _sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of the ``width`` values from each place on."""
+    sums = np.concatenate([[0], np.cumsum(values)])
+    return sums[np.minimum(np.arange(len(values)) + width, len(values))] - sums[:-1]
 
 
 def notices(text: np.ndarray, template: np.ndarray, coverage: float, telling: list[np.ndarray]) -> Iterator[list[int]]:
-    """The matched words of each place that covers the template and holds the telling phrases."""
+    """The matched words of each place that covers the template and holds the telling phrases.
+
+    Only stretches that hold the phrases and enough of the template's words are aligned.
+    """
     need, width = coverage * len(template), len(template) + len(template) // 4 + 2
-    hits = np.concatenate([[0], np.cumsum(np.isin(text, template))])
-    starts = np.arange(len(text))
-    counts = hits[np.minimum(starts + width, len(text))] - hits[:-1]
+    phrases = [(len(x), _occurrences(text, x)) for x in telling]
+    counts = _sums(np.isin(text, template), width)
+    for size, found in phrases:
+        counts[_sums(found, max(0, width - size + 1)) == 0] = 0
     at = 0
-    while len(likely := np.flatnonzero(counts[at:] >= need)):
-        first = at + int(likely[0])
-        # The fullest stretch from here on holds the notice, not the words before it.
-        begin = first + int(np.argmax(counts[first : first + width]))
-        pairs = align(template.tolist(), text[begin : begin + width].tolist())
-        places = [begin + j for _, j in pairs]
-        if len(pairs) >= need and all(_holds(text[places[0] : places[-1] + 1], x) for x in telling):
-            yield places
-            at = places[-1] + 1
-        else:
-            # Each word further on adds one match at most.
-            missing = int(np.ceil(need - len(pairs)))
-            at = begin + missing if missing > begin - first else first + 1
+    for first in np.flatnonzero(counts >= need).tolist():
+        while first >= at and counts[first] >= need:
+            # The fullest stretch from here on holds the notice, not the words before it.
+            begin = first + int(np.argmax(counts[first : first + width]))
+            pairs = align(template.tolist(), text[begin : begin + width].tolist())
+            places = [begin + j for _, j in pairs]
+            if len(pairs) >= need and all(found[places[0] : places[-1] + 2 - size].any() for size, found in phrases):
+                yield places
+                at = places[-1] + 1
+            else:
+                # Each word to either side adds one match at most; nearby stretches hold the same phrases.
+                near = max(1, int(np.ceil(need - len(pairs))), len(template) // 8 if len(pairs) >= need else 0)
+                counts[max(first, begin - near + 1) : begin + near] = 0
 
 
 class _Known:

@@ -1,3 +1,6 @@
+import random
+
+from supportlens.llm import licenses
 from supportlens.llm.licenses import NOTICES, align, find_licenses, full_texts
 
 from .helpers import ODD_TEXTS, docs, random_texts
@@ -40,3 +43,44 @@ def test_full_texts_and_relatives_are_told_apart(spark):
     for r in find_licenses(docs(spark, list(texts))).collect():
         best[r["doc_id"]] = max(best.get(r["doc_id"], (0, "")), (r["coverage"] * len(full.get(r["license"], "x")), r["license"]))
     assert [best.get(i, (0, None))[1] for i in range(len(texts))] == list(texts.values())
+
+
+def common_length(a, b):
+    """Length of the longest common subsequence."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = 0
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], last + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
+def test_equals_comparing_every_stretch(spark):
+    """Made-up notices with changed, missing and added words in other text."""
+    rng, template = random.Random(5), "any person may use copy and change this work without asking its first author".split()
+    texts = []
+    for _ in range(300):
+        notice = [w for w in template if rng.random() > 0.12]
+        for _ in range(rng.randint(0, 2)):
+            notice.insert(rng.randrange(len(notice)), rng.choice(["odd", "extra", "new"]))
+        around = [rng.choice("stone river the of light".split()) for _ in range(40)]
+        at = rng.randint(0, 40)
+        texts.append(" ".join([*around[:at], *notice, *around[at:]]))
+    texts += texts[:2]  # repeated texts are reported each by itself
+    want = set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        stretches = (words[k : k + len(template) + 3] for k in range(len(words)))
+        if "without asking" in text and any(common_length(template, x) >= 0.8 * len(template) for x in stretches):
+            want.add(i)
+    found = find_licenses(docs(spark, texts), {"made up": " ".join(template)}, telling={"made up": ("without asking",)}).collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(want) and 50 < len(want) < 300
+
+
+def test_texts_without_the_telling_phrase_are_not_aligned(monkeypatch):
+    calls = []
+    monkeypatch.setattr(licenses, "align", lambda *given: calls.append(given) or align(*given))
+    known = licenses._Known(full_texts(), licenses.TELLING)
+    name = "GPL-3.0, full text"
+    relative = licenses._Known({name: full_texts()[name].replace("version 3", "version 9")}, {}).words[name]
+    assert list(licenses.notices(relative, known.words[name], 0.8, known.telling[name])) == [] and not calls
