@@ -6,15 +6,15 @@ it until it agrees with a whole token on either side. A byte-pair encoding is
 right wherever each pair of neighbours is, so the joined tokens are those of the
 whole text.
 
-Where white space always separates tokens, texts of a single piece are encoded word
-by word, and each worker remembers the words it has met.
+Where white space always separates tokens, pieces are encoded word by word, and each
+worker remembers the words it has met.
 """
 
 from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -30,6 +30,8 @@ MOST_WORDS = 400_000  # remembered by a worker
 PIECE = 1 << 14  # characters that are encoded at once
 _WINDOW = 32
 _PIECES_AT_ONCE = 64
+_EDGE_WORDS = 20
+_LONG_WORD = 200  # bytes; pieces with longer words are encoded whole
 
 
 @lru_cache(maxsize=2)
@@ -49,11 +51,13 @@ class Encoded(NamedTuple):
     ends: np.ndarray
 
     @classmethod
-    def of(cls, found: Encoding, begin: int) -> Encoded:
-        """The tokens of a stretch of text that starts at ``begin``."""
-        places = np.array(found.offsets, np.int64).reshape(-1, 2) + begin
+    def of(cls, found: Encoding) -> Encoded:
+        places = np.array(found.offsets, "<i4").reshape(-1, 2)
         return cls(np.array(found.ids, "<u4"), places[:, 0], places[:, 1])
 
+    def moved(self, by: int) -> Encoded:
+        return Encoded(self.ids, self.begins + by, self.ends + by)
+
     def part(self, first: int, last: int | None = None) -> Encoded:
         return Encoded(*(x[first:last] for x in self))
 
@@ -91,7 +95,7 @@ def join_encoded(tokenizer: Tokenizer, text: str, left: Encoded, right: Encoded,
     width, margin = _WINDOW, _WINDOW // 4  # tokens at the window's edges may be cut
     while True:
         begin, end = max(start, cut - width), min(stop, cut + width)
-        middle = Encoded.of(tokenizer.encode(text[begin:end], add_special_tokens=False), begin)
+        middle = Encoded.of(tokenizer.encode(text[begin:end], add_special_tokens=False)).moved(begin)
         before = _agreed(left, middle, begin + margin, cut - margin) if begin > start else [(0, 0)]
         after = _agreed(middle, right, cut + margin, end - margin) if end < stop else [(len(middle.ids), len(right.ids))]
         if before and after:
@@ -117,22 +121,26 @@ def halves(text: str, size: int = PIECE) -> list[str]:
     return [text] if cut >= len(text) else halves(text[:cut], size) + halves(text[cut:], size)
 
 
-def encode_long(tokenizer: Tokenizer, text: str, size: int = PIECE) -> np.ndarray:
-    """Token ids of a text of any length: its pieces are encoded, then joined pairwise until one is left."""
-    pieces = halves(text, size)
-    bounds = np.cumsum([0, *map(len, pieces)]).tolist()
-    encoded: list[Encoded] = []
+def encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> Iterator[Encoded]:
+    """The tokens of each piece of a long text, with their places in the piece."""
     for first in range(0, len(pieces), _PIECES_AT_ONCE):
-        found = _encode_all(tokenizer, pieces[first : first + _PIECES_AT_ONCE], threads=len(pieces) > 1)
-        encoded += [Encoded.of(x, bounds[first + i]) for i, x in enumerate(found)]
-    while len(encoded) > 1:
+        some = pieces[first : first + _PIECES_AT_ONCE]
+        yield from map(Encoded.of, _encode_all(tokenizer, some, threads=len(some) > 1))
+
+
+def join_pieces(tokenizer: Tokenizer, pieces: list[str], encoded: Iterable[Encoded]) -> np.ndarray:
+    """Token ids of the whole text: neighbouring pieces are joined until one is left."""
+    text = "".join(pieces)
+    bounds = np.cumsum([0, *map(len, pieces)]).tolist()
+    parts = [x.moved(begin) for x, begin in zip(encoded, bounds, strict=False)]
+    while len(parts) > 1:
         joined = [
-            join_encoded(tokenizer, text, encoded[i], encoded[i + 1], tuple(bounds[i : i + 3]))
-            for i in range(0, len(encoded) - 1, 2)
+            join_encoded(tokenizer, text, parts[i], parts[i + 1], tuple(bounds[i : i + 3]))
+            for i in range(0, len(parts) - 1, 2)
         ]
-        encoded = joined + encoded[-1:] * (len(encoded) % 2)
+        parts = joined + parts[-1:] * (len(parts) % 2)
         bounds = [*bounds[:-1:2], bounds[-1]]
-    return encoded[0].ids
+    return parts[0].ids
 
 
 def splits_at_space(tokenizer: Tokenizer) -> bool:
@@ -142,7 +150,7 @@ def splits_at_space(tokenizer: Tokenizer) -> bool:
 
 
 class TextEncoder:
-    """Encodes texts, short ones word by word if the tokenizer allows, and remembers words."""
+    """Encodes texts, word by word if the tokenizer allows, and remembers words."""
 
     def __init__(self, file: str):
         self.tokenizer = load_tokenizer(file)
@@ -151,18 +159,41 @@ class TextEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        short = [text.split() if self.by_word and len(text) <= PIECE else None for text in texts]
-        self._learn([words for words in short if words])
-        return [
-            encode_long(self.tokenizer, text.decode()).tobytes() if words is None else b"".join(map(self.known.__getitem__, words))
-            for text, words in zip(texts, short, strict=True)
-        ]
-
-    def _learn(self, split: list[list[bytes]]) -> None:
-        new = list({w for words in split for w in words if w not in self.known})
+        split = [text.split() if self.by_word and len(text) <= PIECE else None for text in texts]
+        long = {i: self._encode_long(texts[i].decode()) for i, words in enumerate(split) if words is None}
+        self._learn({w for words in split if words for w in words})
+        return [long[i] if words is None else b"".join(map(self.known.__getitem__, words)) for i, words in enumerate(split)]
+
+    def _encode_long(self, text: str) -> bytes:
+        pieces = halves(text)
+        split = [piece.encode().split() if self.by_word else [] for piece in pieces]
+        if all(words and max(map(len, words)) <= _LONG_WORD for words in split):
+            encoded = map(self._encode_words, pieces, split)
+        else:
+            encoded = encode_pieces(self.tokenizer, pieces)
+        return join_pieces(self.tokenizer, pieces, encoded).tobytes()
+
+    def _encode_words(self, piece: str, words: list[bytes]) -> Encoded:
+        """The tokens of a piece. Those near its ends have their own places, others that of their word."""
+        self._learn(set(words))
+        found = [self.known[w] for w in words]
+        letters = np.frombuffer(piece.encode("utf-32-le"), "<u4")
+        inside = np.concatenate([[False], (letters != 32) & ((letters < 9) | (letters > 13)), [False]])
+        changes = np.flatnonzero(inside[1:] != inside[:-1])
+        spans = changes.reshape(-1, 2)
+        places = np.repeat(spans, [len(x) // 4 for x in found], axis=0)
+        for edge in (slice(None, _EDGE_WORDS), slice(-_EDGE_WORDS, None)):
+            begin, end = spans[edge][0, 0], spans[edge][-1, 1]
+            own = self.tokenizer.encode(piece[begin:end], add_special_tokens=False).offsets
+            near = places[: len(own)] if edge.start is None else places[len(places) - len(own) :]
+            near[:] = np.reshape(own, (-1, 2)) + begin
+        return Encoded(np.frombuffer(b"".join(found), "<u4"), places[:, 0], places[:, 1])
+
+    def _learn(self, words: set[bytes]) -> None:
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()
-            new = list({w for words in split for w in words})
+            new = list(words)
         found = _encode_all(self.tokenizer, [w.decode() for w in new], threads=False)
         self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found, strict=True))
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from supportlens.llm import tokens
-from supportlens.llm.tokens import decode_ids, encode_texts, encode_long, load_tokenizer
+from supportlens.llm.tokens import decode_ids, encode_pieces, encode_texts, halves, join_pieces, load_tokenizer
 
 from .helpers import ODD_TEXTS, docs, random_texts
 
@@ -34,7 +34,8 @@ def test_joined_pieces_equal_the_whole(file):
         alphabet = rng.choice(["theanig", "ab", "a", "é日本aeI", "a1.'s'", "'st.-!", "한국어가", "e\u0301a", "-=_", "the ani\n", " a", " \n\t.1", "\U00010410½… "])
         text = "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 500)))
         want = tokenizer.encode(text, add_special_tokens=False).ids
-        assert encode_long(tokenizer, text, size=20 + k % 60).tolist() == want, text
+        pieces = halves(text, size=20 + k % 60)
+        assert join_pieces(tokenizer, pieces, encode_pieces(tokenizer, pieces)).tolist() == want, text
 
 
 def test_long_documents_are_joined_from_pieces(file, data_root, monkeypatch):
@@ -42,6 +43,7 @@ def test_long_documents_are_joined_from_pieces(file, data_root, monkeypatch):
     monkeypatch.setattr(tokens, "join_encoded", lambda *given: joins.append(given[-1]) or join(*given))
     table = pq.read_table(f"{data_root}/sf0.1/documents.parquet", columns=["text"])["text"].to_pylist()
     texts = [text for text in table if text and len(text) > tokens.PIECE]
+    texts += ["theanig" * 9_000, "a bé\t" * 20_000, "zq\U00010410xj " * 5_000, " " * 40_000, f"{'word ' * 9_000}{'x' * 9_000}"]
     encoder, tokenizer = tokens.TextEncoder(file), load_tokenizer(file)
     for text, ids in zip(texts, encoder.encode([text.encode() for text in texts]), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
