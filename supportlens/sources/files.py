@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import fnmatch
+import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,30 +26,54 @@ def _qualified_root(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(path).toString().rstrip("/")
 
 
+def _folders_and_empty_files(folder: str) -> Iterator[tuple[str, float | None]]:
+    """What one local folder holds: subfolders without a time, and zero-length files with theirs."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.is_dir():
+                yield entry.path, None
+            # Hadoop's local file system hides its own checksum files.
+            elif not (entry.name.startswith(".") and entry.name.endswith(".crc")):
+                status = entry.stat()
+                if status.st_size == 0:
+                    yield entry.path, status.st_mtime
+
+
+def _empty_local_files(spark: SparkSession, root: str) -> Iterator[tuple[str, float]]:
+    """Zero-length files below a local folder, level by level; tasks list the folders of a level."""
+    folders = [root]
+    while folders:
+        tasks = min(len(folders), spark.sparkContext.defaultParallelism)
+        found = spark.sparkContext.parallelize(folders, tasks).flatMap(_folders_and_empty_files).collect()
+        folders = [path for path, changed in found if changed is None]
+        yield from ((path, changed) for path, changed in found if changed is not None)
+
+
+def _empty_stored_files(fs, root) -> Iterator[tuple[str, float]]:
+    """Zero-length files below a folder of any Hadoop file system."""
+    listing = fs.listFiles(root, True)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() == 0:
+            yield status.getPath().toUri().getPath(), status.getModificationTime() / 1000
+
+
 def _empty_files(spark: SparkSession, root: str, glob: str | None) -> list[tuple]:
     """Zero-length files below ``root``, which Spark's file sources skip.
 
-    Lists file metadata through the Hadoop file system, as Spark's own file
-    index does; no bytes are read.
+    Only metadata is listed; no bytes are read. Local trees are listed without
+    Hadoop, whose recursive listing starts a process for each local file to learn its owner.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    listing = fs.listFiles(path, True)
-    while listing.hasNext():
-        status = listing.next()
-        if status.getLen() != 0:
-            continue
-        file_path = status.getPath()
-        if glob and not fnmatch.fnmatchcase(file_path.getName(), glob):
-            continue
-        uri = file_path.toUri()
-        scheme = uri.getScheme()
-        shown = f"{scheme}:{uri.getPath()}" if scheme else uri.getPath()
-        mtime = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
-        found.append((shown, mtime, 0, b""))
-    return found
+    uri = fs.makeQualified(path).toUri()
+    scheme = uri.getScheme()
+    empties = _empty_local_files(spark, uri.getPath()) if scheme == "file" else _empty_stored_files(fs, path)
+    return [
+        (f"{scheme}:{name}", dt.datetime.fromtimestamp(changed, dt.timezone.utc), 0, b"")
+        for name, changed in empties
+        if not glob or fnmatch.fnmatchcase(name.rsplit("/", 1)[-1], glob)
+    ]
 
 
 def binary_scan(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -99,6 +100,16 @@ def test_binary_scan_keeps_empty_files_and_odd_names(spark, tmp_path):
     assert os.path.exists(root)
 
 
+def test_listing_empty_files_starts_no_process_for_each_file(spark, tmp_path):
+    for i in range(1500):
+        (tmp_path / f"d{i % 3}").mkdir(exist_ok=True)
+        (tmp_path / f"d{i % 3}" / f"{i}.txt").write_bytes(b"x" * (i % 500))
+    began = time.monotonic()
+    found = files._empty_files(spark, str(tmp_path), "*.txt")
+    assert time.monotonic() - began < 4  # a process for each file takes 10 s
+    assert {os.path.basename(path) for path, *_ in found} == {"0.txt", "500.txt", "1000.txt"}
+
+
 def test_resolution_hours_read_pacific_time_in_any_session_zone(spark):
     from supportlens.operators.tickets import resolution_sla
     rows = [("p1", "T1", "Billing", " High", dt.datetime(2025, 3, 8, 10), dt.datetime(2025, 3, 9, 10)),
