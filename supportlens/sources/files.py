@@ -122,6 +122,7 @@ def land_corpus(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Land a ticket and article file tree as one Parquet table partitioned by
     source; a rerun replaces the table. Returns the landed table."""
     landed = corpus_files(binary_scan(spark, root))
-    landed.write.mode("overwrite").partitionBy("source").parquet(target)
+    # A scan task reads a few dozen files; without this, each would write its own small ones.
+    landed.hint("rebalance", "source").write.mode("overwrite").partitionBy("source").parquet(target)
     return spark.read.parquet(target).select(
         "rel_path", "source", "doc_name", "length", "sha256", "content")

@@ -110,6 +110,16 @@ def test_listing_empty_files_starts_no_process_for_each_file(spark, tmp_path):
     assert {os.path.basename(path) for path, *_ in found} == {"0.txt", "500.txt", "1000.txt"}
 
 
+def test_landed_files_are_few(spark, tmp_path):
+    folder = tmp_path / "tree" / "support_tickets"
+    folder.mkdir(parents=True)
+    for i in range(120):
+        (folder / f"{i}.txt").write_text(f"{i}")
+    landed = files.land_corpus(spark, str(tmp_path / "tree"), str(tmp_path / "corpus"))
+    assert landed.count() == 120
+    assert len(list((tmp_path / "corpus" / "source=tickets").glob("*.parquet"))) == 1
+
+
 def test_resolution_hours_read_pacific_time_in_any_session_zone(spark):
     from supportlens.operators.tickets import resolution_sla
     rows = [("p1", "T1", "Billing", " High", dt.datetime(2025, 3, 8, 10), dt.datetime(2025, 3, 9, 10)),
