@@ -1,28 +1,37 @@
 """BM25 search among the chunks of one group, such as a ticket category.
 
-Postings are kept in blocks of a few dozen chunks of the same group, with the
-highest score part that each term reaches in a block. A question first scores the
-best blocks of its rarest term in full. The k-th score found there is a floor:
-terms that can't lift a chunk over it together bring in no blocks, and blocks
-whose highest parts add up to less are skipped. Only what is left is scored.
+Chunks are dealt into blocks of the same group, and questions into batches. The
+k-th highest score part of any of its terms is a floor for a question's k-th best
+score: terms that can't lift a chunk over it together bring in no chunks. Each
+task scores a batch of questions against a block and gives out at most ``k``
+chunks for each, so what is shuffled grows with questions and chunks, not with
+the pairs that share a term. The work itself does grow with both.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from supportlens.functions.columns import tokens
-from supportlens.operators.retrieval import RANK_DECIMALS, build_postings, corpus_stats, score_parts
+from supportlens.operators.postings import build_postings, corpus_stats, score_parts
 from supportlens.session import reliable_checkpoint
 
+#: Scores are ranked after rounding to this many decimals, so sums of equal
+#: parts taken in a different order still tie and fall back to chunk_id.
+RANK_DECIMALS = 9
+BLOCK_CHUNKS = 16_384
+_BATCH_SETS = 32_768
 _PLACE = ["group", "block"]
-_SEED_BLOCKS = 2
-_MARGIN = 10.0 ** -RANK_DECIMALS
+_MARGIN = 2 * 10.0 ** -RANK_DECIMALS
+_FOUND = pa.schema({"set": pa.string(), "chunk_id": pa.string(), "score": pa.float64()})
 
 
-def group_postings(chunks: DataFrame, block_size: int = 64) -> DataFrame:
+def group_postings(chunks: DataFrame, block_size: int = BLOCK_CHUNKS) -> DataFrame:
     """Score parts of all chunks, by group and block: ``term, group, block, chunk_id, part``.
 
     ``chunks`` has ``chunk_id, group, text``. Term rarity and mean length are those
@@ -31,57 +40,128 @@ def group_postings(chunks: DataFrame, block_size: int = 64) -> DataFrame:
     words = tokens("text")
     read = chunks.select("chunk_id", "group", F.array_join(words, " ").alias("text"), F.size(words).alias("n_tokens"))
     read = reliable_checkpoint(read)
-    blocks = F.lit(max(1, read.count() // block_size))
-    places = read.where("group is not null").select(
-        "chunk_id", "group", F.pmod(F.xxhash64("chunk_id"), blocks).alias("block"))
+    blocks = read.groupBy("group").agg(F.ceil(F.count("*") / F.lit(block_size)).alias("blocks"))
+    places = read.join(blocks, "group").select(
+        "chunk_id", "group", F.pmod(F.xxhash64("chunk_id"), F.col("blocks")).alias("block"))
     parts = score_parts(build_postings(read), corpus_stats(read))
     return parts.join(places, "chunk_id").select("term", *_PLACE, "chunk_id", "part")
 
 
-def _ranked(scores: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("set").orderBy(F.round("score", RANK_DECIMALS).desc(), "chunk_id")
+def _ranked(scores: DataFrame, k: int, key: str = "set", score: str = "score") -> DataFrame:
+    order = Window.partitionBy(key).orderBy(F.round(score, RANK_DECIMALS).desc(), "chunk_id")
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _scored(pairs: DataFrame, asked: DataFrame, postings: DataFrame) -> DataFrame:
-    """Scores of all chunks in the given blocks (``set, group, block``) that hold a term of the set."""
-    terms = pairs.join(asked.select("set", "term"), "set")
-    return terms.join(postings, ["term", *_PLACE]).groupBy("set", "chunk_id").agg(F.sum("part").alias("score"))
-
-
-def top_k_in_group(questions: DataFrame, postings: DataFrame, k: int = 5) -> DataFrame:
+class _Block:
+    """The chunks of a block by term; chunks are numbered in the order of their ids."""
+
+    def __init__(self, chunks: pa.Table, common_share: float):
+        chunks = chunks.sort_by("chunk_id").combine_chunks()
+        self.ids = chunks["chunk_id"]
+        held = chunks["held"].combine_chunks()
+        owner = pc.list_parent_indices(held).to_numpy()
+        entries = pc.list_flatten(held)
+        terms = entries.field("term").dictionary_encode()
+        codes = terms.indices.to_numpy()
+        order = np.argsort(codes, kind="stable")
+        self.terms = terms.dictionary
+        self.owner, self.parts = owner[order], entries.field("part").to_numpy()[order]
+        self.bounds = np.searchsorted(codes[order], np.arange(len(self.terms) + 1))
+        self.common = np.diff(self.bounds) >= common_share * len(self.ids)
+        self.rows: dict[int, np.ndarray] = {}
+
+    def row(self, term: int) -> np.ndarray:
+        """The parts of a common term for all chunks."""
+        if term not in self.rows:
+            at = slice(self.bounds[term], self.bounds[term + 1])
+            self.rows[term] = np.bincount(self.owner[at], self.parts[at], len(self.ids))
+        return self.rows[term]
+
+    def best(self, terms: np.ndarray, leads: np.ndarray, floor: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best chunks with a leading term, and their scores."""
+        later = self.common[terms] & ~leads
+        at = [slice(self.bounds[t], self.bounds[t + 1]) for t in terms[~later]]
+        if not at:
+            return np.zeros(0, np.int64), np.zeros(0)
+        scores = np.bincount(np.concatenate([self.owner[s] for s in at]),
+                             np.concatenate([self.parts[s] for s in at]), len(self.ids))
+        found = np.flatnonzero(scores)
+        scores = scores[found]
+        for term in terms[later]:
+            scores += self.row(term)[found]
+        if len(scores) > k:
+            floor = max(floor, np.partition(scores, -k)[-k] - _MARGIN)
+        found, scores = found[scores >= floor], scores[scores >= floor]
+        first = np.lexsort((found, -np.round(scores, RANK_DECIMALS)))[:k]
+        return found[first], scores[first]
+
+
+def _scored(pairs: DataFrame, asked: DataFrame, postings: DataFrame, k: int, common_share: float) -> DataFrame:
+    """The best chunks of each given block for its set: ``set, chunk_id, score``.
+
+    ``pairs`` has ``set, group, block``; ``asked`` has the terms of each set.
+    """
+    batches = max(1, -(-asked.select("set").distinct().count() // _BATCH_SETS))
+    terms = asked.groupBy("set").agg(F.first("floor").alias("floor"), F.sort_array(
+        F.collect_list(F.struct("term", "leads"))).alias("asked"))
+    questions = pairs.join(terms, "set").withColumn("batch", F.pmod(F.xxhash64("set"), F.lit(batches)))
+    chunks = postings.groupBy(*_PLACE, "chunk_id").agg(F.collect_list(F.struct("term", "part")).alias("held"))
+    chunks = chunks.withColumn("batch", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(batches - 1).cast("bigint"))))
+
+    def score(batch: pa.Table, chunks: pa.Table) -> pa.Table:
+        if not batch.num_rows or not chunks.num_rows:
+            return _FOUND.empty_table()
+        block = _Block(chunks, common_share)
+        wanted = batch["asked"].combine_chunks()
+        ends = np.cumsum(pc.list_value_length(wanted).to_numpy())
+        entries = pc.list_flatten(wanted)
+        codes = pc.fill_null(pc.index_in(entries.field("term"), block.terms), -1).to_numpy()
+        leads = entries.field("leads").to_numpy(zero_copy_only=False)
+        sets, found, scores = [], [np.zeros(0, np.int64)], [np.zeros(0)]
+        for i, (end, floor) in enumerate(zip(ends, batch["floor"].to_numpy(), strict=True)):
+            own = slice(ends[i - 1] if i else 0, end)
+            known = codes[own] >= 0
+            best = block.best(codes[own][known], leads[own][known], floor, k)
+            sets.append(len(best[0]))
+            found.append(best[0])
+            scores.append(best[1])
+        rows = np.repeat(np.arange(len(sets)), sets)
+        return pa.table([batch["set"].take(pa.array(rows)), block.ids.take(pa.array(np.concatenate(found))),
+                         np.concatenate(scores)], schema=_FOUND)
+
+    place = [*_PLACE, "batch"]
+    return questions.groupBy(*place).cogroup(chunks.groupBy(*place)).applyInArrow(
+        score, "set string, chunk_id string, score double")
+
+
+def top_k_in_group(questions: DataFrame, postings: DataFrame, k: int = 5, common_share: float = 0.05) -> DataFrame:
     """The ``k`` best chunks of its own group for each question: ``key, rank, chunk_id, score``.
 
     ``questions`` has ``key, group, text``; ``postings`` comes from ``group_postings``
     and should be a stored table, as it is read several times. Only chunks with a
     term of the question count; scores are ranked after rounding to 9 decimals,
     then by chunk id. Questions of a group with the same terms are answered once.
+    Terms in at least ``common_share`` of a block's chunks are looked up only for
+    the chunks that other terms bring in, where that is enough.
     """
     words = F.array_sort(F.array_distinct(tokens("text")))
     keyed = questions.where("group is not null").select("key", "group", words.alias("terms")).withColumn(
         "set", F.sha2(F.concat_ws(" ", F.col("group"), F.lit("\n"), F.col("terms")), 256))
     sets = keyed.dropDuplicates(["set"]).select("set", "group", F.explode("terms").alias("term"))
-    highest = reliable_checkpoint(postings.groupBy("term", *_PLACE).agg(F.max("part").alias("high")))
-    tops = highest.groupBy("term", "group").agg(F.max("high").alias("top"))
-    asked = reliable_checkpoint(sets.join(tops, ["term", "group"]))
-
-    rarest = asked.groupBy("set", "group").agg(F.max_by("term", F.struct("top", "term")).alias("term"))
-    best = Window.partitionBy("set").orderBy(F.desc("high"), "block")
-    seeds = rarest.join(highest, ["term", "group"]).withColumn("n", F.row_number().over(best))
-    seeds = seeds.where(F.col("n") <= _SEED_BLOCKS).select("set", *_PLACE)
-    floors = _ranked(_scored(seeds, asked, postings), k).where(F.col("rank") == k).select("set", F.col("score").alias("floor"))
-
-    # Terms from the least on, as long as all of them together stay below the floor, bring in no blocks.
-    running = F.sum("top").over(Window.partitionBy("set").orderBy("top", "term"))
+    order = Window.partitionBy("term", "group").orderBy(F.desc("part"))
+    highest = postings.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k)
+    tops = highest.groupBy("term", "group").agg(
+        F.max("part").alias("top"), F.coalesce(F.max(F.when(F.col("n") == k, F.col("part"))), F.lit(0.0)).alias("kth"))
+    # Terms from the least on, as long as all of them together stay below the floor, bring in no chunks.
+    own = Window.partitionBy("set")
+    running = F.sum("top").over(own.orderBy("top", "term"))
     asked = reliable_checkpoint(
-        asked.join(floors, "set", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)) - _MARGIN)
-        .withColumn("leads", running >= F.col("floor")))
-    pairs = asked.where("leads").join(highest, ["term", "group"]).select("set", *_PLACE, "floor").distinct()
-    reach = pairs.join(asked.select("set", "term"), "set").join(highest, ["term", *_PLACE])
-    pairs = reach.groupBy("set", *_PLACE).agg(F.sum("high").alias("reach"), F.first("floor").alias("floor"))
-    pairs = pairs.where("reach >= floor").select("set", *_PLACE)
-    found = _ranked(_scored(pairs, asked, postings).where("score > 0"), k)
-    return keyed.select("key", "set").join(found, "set").select("key", "rank", "chunk_id", "score")
+        sets.join(tops, ["term", "group"]).withColumn("floor", F.max("kth").over(own) - _MARGIN)
+        .withColumn("leads", running >= F.col("floor")).select("set", "group", "term", "floor", "leads"))
+    holders = postings.select("term", "group", F.col("block").alias("block")).distinct()
+    pairs = asked.where("leads").join(holders, ["term", "group"]).select("set", *_PLACE).distinct()
+    found = _ranked(_scored(pairs, asked, postings, k, common_share), k)
+    return keyed.select("key", "set").join(found, "set").select("key", F.col("rank").cast("int").alias("rank"), "chunk_id", "score")
 
 
 def resolution_suggestions(tickets: DataFrame, k: int = 5) -> DataFrame:
