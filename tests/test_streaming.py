@@ -77,6 +77,18 @@ def test_ticket_landing_includes_empty_files_once(spark, tmp_path):
     assert third == rows | {"support_tickets/2024/06/TICK-2.txt": "TICK-2"}
 
 
+def test_arrived_files_are_not_looked_up_in_tasks(spark, tmp_path, monkeypatch):
+    name, seen, start = "spark.sql.sources.parallelPartitionDiscovery.threshold", [], jobs._start
+    monkeypatch.setattr(jobs, "_start", lambda *args: seen.append(int(spark.conf.get(name))) or start(*args))
+    before = spark.conf.get(name)
+    (tmp_path / "in").mkdir()
+    for i in range(40):
+        (tmp_path / "in" / f"{i}.txt").write_text(f"Ticket ID: T{i}\n---\n")
+    found = jobs.ticket_landing(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck"))
+    assert {r.ticket_id for r in found.collect()} == {f"T{i}" for i in range(40)}
+    assert seen[0] > 1_000_000 and spark.conf.get(name) == before
+
+
 def test_stream_metrics_match_batch_counts(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     live = jobs.operational_metrics_stream(spark, f"{data_dir}/spans.parque[t]", str(tmp_path / "m"),
