@@ -75,3 +75,17 @@ def test_suggestions_equal_brute_force(spark, small_dir):
     found = tickets.resolution_suggestions(spark, small_dir).collect()
     assert {(r["ticket_id"], r["rank"]): r["solved_ticket_id"] for r in found} == {k: c for k, (c, _) in expected.items()}
     assert found and all(r["resolution"] == solved[r["solved_ticket_id"]] for r in found)
+
+
+@pytest.mark.parametrize("query", [tickets.resolution_suggestions])
+def test_blocks_give_out_only_their_best(spark, small_dir, monkeypatch, query):
+    sizes, scored = [], filtered_search._scored
+
+    def counted(pairs, *rest):
+        found = scored(pairs, *rest)
+        sizes.append((found.count(), pairs.count()))
+        return found
+
+    monkeypatch.setattr(filtered_search, "_scored", counted)
+    assert query(spark, small_dir).count()
+    assert sizes and all(0 < found <= 5 * pairs for found, pairs in sizes)
