@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from supportlens.jobs import tickets
+from supportlens.jobs import retrieval, tickets
 from supportlens.operators import filtered_search
 from supportlens.operators.filtered_search import group_postings, top_k_in_group
 
@@ -77,7 +77,7 @@ def test_suggestions_equal_brute_force(spark, small_dir):
     assert found and all(r["resolution"] == solved[r["solved_ticket_id"]] for r in found)
 
 
-@pytest.mark.parametrize("query", [tickets.resolution_suggestions])
+@pytest.mark.parametrize("query", [tickets.resolution_suggestions, retrieval.cited_answers])
 def test_blocks_give_out_only_their_best(spark, small_dir, monkeypatch, query):
     sizes, scored = [], filtered_search._scored
 
