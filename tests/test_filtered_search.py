@@ -2,12 +2,14 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from supportlens.jobs import retrieval, tickets
 from supportlens.operators import filtered_search
 from supportlens.operators.filtered_search import group_postings, top_k_in_group
+from supportlens.session import checkpoint_root, local_path
 
 
 def words(text):
@@ -89,3 +91,19 @@ def test_blocks_give_out_only_their_best(spark, small_dir, monkeypatch, query):
     monkeypatch.setattr(filtered_search, "_scored", counted)
     assert query(spark, small_dir).count()
     assert sizes and all(0 < found <= 5 * pairs for found, pairs in sizes)
+
+
+def test_suggestions_take_little_disk(spark):
+    # Made-up tickets of 40 words; every tenth is open.
+    rng = random.Random(3)
+    rows = [(f"f{i}", f"T{i:05}", "billing", " ".join(f"w{int(rng.expovariate(0.02))}" for _ in range(40)),
+             None, None if i % 10 == 0 else "Refunded.") for i in range(4000)]
+    columns = "path string, ticket_id string, category string, description string, resolved timestamp, resolution string"
+    folder = Path(local_path(checkpoint_root(spark)))
+
+    def size():
+        return sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+
+    before = size()
+    assert filtered_search.resolution_suggestions(spark.createDataFrame(rows, columns)).count() == 2000
+    assert size() - before < 3 * sum(len(r[3]) for r in rows)
