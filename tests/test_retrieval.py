@@ -1,6 +1,8 @@
 import math
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from supportlens.jobs import reference_sql as ref
@@ -118,3 +120,26 @@ def test_cited_answers_abstain_without_hits(spark, data_root):
     out = jobs.cited_answers(spark, f"{data_root}/sf0.001").collect()
     assert out and all((r.answer is None) == r.abstained == (len(r.citations) == 0) for r in out)
     assert all(len(r.citations) <= 5 for r in out)
+
+
+@pytest.mark.parametrize("query", [jobs.cited_answers, jobs.consolidated_answers])
+def test_repeated_questions_are_searched_once(spark, data_root, monkeypatch, query):
+    asked, search = [], retrieval.bm25_top_k
+
+    def spy(questions, *rest, **named):
+        asked.extend(r["question"] for r in questions.select("question").collect())
+        return search(questions, *rest, **named)
+
+    monkeypatch.setattr(retrieval, "bm25_top_k", spy)
+    rows = query(spark, f"{data_root}/sf0.001").collect()
+    assert len(asked) == len(set(asked)) < len(rows)
+
+
+def test_long_requests_are_cut_into_words_once(spark):
+    # A made-up request of 20,000 words; cutting it anew for each word takes minutes.
+    text = "please check this " * 6_666 + "return for Ana Ruiz"
+    requests = spark.createDataFrame([("a", text)], "trace_id string, text string")
+    names = spark.createDataFrame([("Ana Ruiz",)], "full_name string")
+    began = time.monotonic()
+    assert [tuple(r) for r in routing.route_requests(requests, names).collect()] == [("a", "lookup", "Ana Ruiz")]
+    assert time.monotonic() - began < 30
