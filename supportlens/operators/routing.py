@@ -21,18 +21,21 @@ PIECES = r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"
 LOOKUP_CUES = ("order history", "eligible", "return")
 
 
-def word_spans(text: Column, max_words: Column) -> Column:
-    """Every substring running from the start of a word to the end of a word
-    at most ``max_words`` words later, separators kept as written."""
-    pieces = F.regexp_extract_all(text, F.lit(PIECES), 1)
-    word_pos = F.filter(
-        F.transform(pieces, lambda p, i: F.when(p.rlike("^" + WORD + "$"), i + 1)),
+def word_spans(texts: DataFrame, text: str, max_words: int) -> DataFrame:
+    """Adds ``cand``: one row for every substring running from the start of a word to the
+    end of a word less than ``max_words`` words later, separators kept as written."""
+    # Generators of one row: inside the lambdas below, a text would be cut anew for each word.
+    cut = texts.select("*", F.explode(F.array(F.regexp_extract_all(text, F.lit(PIECES), 1))).alias("_pieces"))
+    places = F.filter(
+        F.transform("_pieces", lambda p, i: F.when(p.rlike("^" + WORD + "$"), i + 1)),
         lambda i: i.isNotNull())
-    n = F.size(word_pos)
-    return F.flatten(F.transform(word_pos, lambda start, wi: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.least(max_words, n - wi) - 1, F.lit(0))),
+    cut = cut.select("*", F.explode(F.array(places)).alias("_words"))
+    n = F.size("_words")
+    spans = F.flatten(F.transform("_words", lambda start, wi: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.least(F.lit(max_words), n - wi) - 1, F.lit(0))),
         lambda m: F.array_join(
-            F.slice(pieces, start, F.element_at(word_pos, wi + m + 1) - start + 1), ""))))
+            F.slice("_pieces", start, F.element_at("_words", wi + m + 1) - start + 1), ""))))
+    return cut.select(*texts.columns, F.explode(F.array_distinct(spans)).alias("cand"))
 
 
 def route_requests(requests: DataFrame, subscribers: DataFrame, key: str = "trace_id",
@@ -50,9 +53,7 @@ def route_requests(requests: DataFrame, subscribers: DataFrame, key: str = "trac
         "cand", F.lit("(" + WORD + ")"), 1)))).first()[0] or 0
     # Requests repeat; each distinct text is matched once and joined back.
     texts = requests.select(F.coalesce(F.col(text), F.lit("")).alias("_text")).distinct()
-    spans = texts.select("_text", F.explode(F.array_distinct(
-        word_spans(F.col("_text"), F.lit(max_words)))).alias("cand"))
-    found = spans.join(names, "cand").select("_text", "cand", F.length("cand").alias("_len"))
+    found = word_spans(texts, "_text", max_words).join(names, "cand").select("_text", "cand", F.length("cand").alias("_len"))
     best = first_per_key_window(found, ["_text"], [F.col("_len").desc(), F.col("cand").asc()])
     cue = F.lit(False)
     for word in LOOKUP_CUES:
