@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 16 << 20
+_RANGE_KEYS = 1 << 20  # keys added up at a time
 _ASKED = "bucket int, block int, keys binary, weights binary"
 _TOTALS = "block int, bucket int, totals binary, key_count bigint, weight_sum bigint"
 #: Keys with this bit set are left out of the two corpus-wide sums.
@@ -68,29 +69,43 @@ def _send(
     )
 
 
+def added(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and the sum of the weights of each."""
+    order = np.argsort(keys)
+    keys, weights = keys[order], weights[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    sums = np.add.reduceat(weights, first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
+    return keys[first], sums
+
+
 def _add_up(asked: pa.Table, kind: type) -> pa.Table:
     keys = [_unpacked(k, kind) for k in asked["keys"].to_pylist()]
     weights = [_unpacked(w, np.uint32) for w in asked["weights"].to_pylist()]
-    every = np.concatenate(keys)
-    order = np.argsort(every)
-    every = every[order]
-    first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
-    known = every[first]
-    totals = (
-        np.add.reduceat(np.concatenate(weights)[order], first, dtype=np.int64)
-        if len(first)
-        else np.zeros(0, np.int64)
-    )
-    counted = totals[(known & kind(1)) == 0]
-    answers = [_packed(totals[np.searchsorted(known, k)]) for k in keys]
+    totals = [np.empty(len(k), np.int64) for k in keys]
+    # One range of keys after the other, so that little is held besides the keys themselves.
+    longest = max(keys, key=len)
+    ranges = 1 + sum(map(len, keys)) // _RANGE_KEYS
+    edges = longest[np.arange(1, ranges) * len(longest) // ranges]
+    cuts = [[0, *np.searchsorted(k, edges), len(k)] for k in keys]
+    key_count = weight_sum = 0
+    for r in range(ranges):
+        own = [slice(c[r], c[r + 1]) for c in cuts]
+        known, sums = added(np.concatenate([k[o] for k, o in zip(keys, own, strict=True)]),
+                            np.concatenate([w[o] for w, o in zip(weights, own, strict=True)]))
+        for total, k, o in zip(totals, keys, own, strict=True):
+            total[o] = sums[np.searchsorted(known, k[o])]
+        counted = sums[(known & kind(1)) == 0]
+        key_count += int((counted > 0).sum())
+        weight_sum += int(counted.sum())
+    answers = [_packed(total) for total in totals]
     n = asked.num_rows
     return pa.table(
         {
             "block": asked["block"],
             "bucket": asked["bucket"],
             "totals": pa.array(answers, pa.binary()),
-            "key_count": pa.array([int((counted > 0).sum())] * n, pa.int64()),
-            "weight_sum": pa.array([int(counted.sum())] * n, pa.int64()),
+            "key_count": pa.array([key_count] * n, pa.int64()),
+            "weight_sum": pa.array([weight_sum] * n, pa.int64()),
         }
     )
 

@@ -10,8 +10,8 @@ Smoothing is a Dirichlet prior: P(w | h) = (c(hw) + m P(w | h')) / (c(h) + m)
 with h' one word shorter, down to P(w) = (c(w) + 0.5) / (N + 0.5 (V + 1)).
 
 The model is never held in one place. Each block of texts gets the counts of
-its own n-grams (see ``blocks``) and builds the part of the automaton that its
-texts can reach, which gives the same scores as the whole.
+its own n-grams (see ``blocks``) and builds, for a few texts at a time, the part of
+the automaton that they can reach, which gives the same scores as the whole.
 """
 
 from __future__ import annotations
@@ -24,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supportlens.llm.blocks import BLOCK_BYTES, UNCOUNTED, in_blocks, with_totals
-from supportlens.llm.words import mix, word_hashes
+from supportlens.llm.blocks import BLOCK_BYTES, UNCOUNTED, added, in_blocks, with_totals
+from supportlens.llm.words import mix, sliced, word_hashes
 
 SCORES = (
     "key bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
 _START, _END = mix(np.array([1, 2], dtype=np.uint64))
+_SLICE_BYTES = 2 << 20  # text of a block that is counted or scored at a time
 _PIECE = 256  # words walked at a time; pieces of all texts advance together
 
 
@@ -207,21 +208,28 @@ def score_texts(
     )
     blocks, count = in_blocks(rows, "key", "text", block_bytes)
 
-    def parts(block: pa.Table) -> tuple:
-        tokens, bounds = _sequences(block["text"])
-        words, vocabulary, levels = _levels(tokens, bounds, block["training"].to_numpy(), order)
-        hashes = np.concatenate([x.hashes for x in levels])
-        return words, bounds, vocabulary, levels, hashes
+    def parts(texts: pa.RecordBatch) -> tuple:
+        tokens, bounds = _sequences(pa.chunked_array([texts["text"]]))
+        words, vocabulary, levels = _levels(tokens, bounds, texts["training"].to_numpy(zero_copy_only=False), order)
+        return words, bounds, vocabulary, levels, np.concatenate([x.hashes for x in levels])
 
     def keys_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        *_, levels, hashes = parts(block)
-        by_hash = np.argsort(hashes)
-        return hashes[by_hash], np.concatenate([x.weights for x in levels])[by_hash]
+        keys, weights = [], []
+        for texts in sliced(block.to_batches(), "text", _SLICE_BYTES):
+            *_, levels, hashes = parts(texts)
+            found, sums = added(hashes, np.concatenate([x.weights for x in levels]))
+            keys.append(found)
+            weights.append(sums.astype(np.uint32))
+        known, sums = added(np.concatenate(keys), np.concatenate(weights))
+        return known, sums.astype(np.uint32)
 
     def use(block: pa.Table, keys: np.ndarray, totals: np.ndarray, sums: tuple[int, int]) -> pa.Table:
-        words, bounds, vocabulary, levels, hashes = parts(block)
-        counts = np.empty_like(totals)
-        counts[np.argsort(hashes)] = totals
+        return pa.concat_tables(
+            scored(texts, keys, totals, sums) for texts in sliced(block.to_batches(), "text", _SLICE_BYTES))
+
+    def scored(texts: pa.RecordBatch, keys: np.ndarray, totals: np.ndarray, sums: tuple[int, int]) -> pa.Table:
+        words, bounds, vocabulary, levels, hashes = parts(texts)
+        counts = totals[np.searchsorted(keys, hashes)]
         known = np.split(counts, np.cumsum([len(x.codes) for x in levels])[:-1])
         distinct_tokens, train_tokens = sums
         base = (known[0] + 0.5) / (train_tokens + 0.5 * (distinct_tokens + 1))
@@ -232,17 +240,16 @@ def score_texts(
         per_text = lambda x: np.add.reduceat(x * counted, bounds[:-1])
         return pa.table(
             {
-                "key": block["key"],
+                "key": texts["key"],
                 "n_tokens": np.diff(bounds) - 1,
                 "n_known": per_text((known[0] > 0)[words]).astype(np.int64),
-                "train_tokens": np.full(block.num_rows, train_tokens),
+                "train_tokens": np.full(texts.num_rows, train_tokens),
                 "base_score": per_text(np.log10(base)[words]),
                 "score": automaton.walk(words, bounds, start, order),
             }
         )
 
-    scored = with_totals(blocks, count, keys_of, use, SCORES)
-    return scored.withColumnRenamed("key", key)
+    return with_totals(blocks, count, keys_of, use, SCORES).withColumnRenamed("key", key)
 
 
 def document_scores(spark, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 import math
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from supportlens.llm import blocks, scoring
 from supportlens.llm.scoring import document_scores, score_texts
 
 from .helpers import ODD_TEXTS, docs, random_texts, words
@@ -66,3 +70,27 @@ def test_nothing_to_learn_from_and_no_rows(spark):
     rows = score_texts(docs(spark, ["a b"]), F.lit(None).cast("boolean")).collect()
     assert rows[0]["n_known"] == rows[0]["train_tokens"] == 0 and rows[0]["score"] == pytest.approx(0)
     assert score_texts(docs(spark, []), F.lit(True)).count() == 0
+
+
+def test_slices_of_a_block_score_like_the_whole(spark, monkeypatch):
+    texts = docs(spark, [*ODD_TEXTS, *random_texts(60)])
+    whole = sorted(map(tuple, score_texts(texts, F.col("doc_id") % 5 != 1).collect()))
+    monkeypatch.setattr(scoring, "_SLICE_BYTES", 200)
+    sliced = sorted(map(tuple, score_texts(texts, F.col("doc_id") % 5 != 1).collect()))
+    assert [r[:4] for r in sliced] == [r[:4] for r in whole]
+    assert [r[4:] for r in sliced] == [pytest.approx(r[4:], abs=1e-9) for r in whole]
+
+
+def test_keys_are_added_up_in_little_memory():
+    rng = np.random.default_rng(1)
+    every = np.unique(rng.integers(0, 2**63, 3_000_000).astype(np.uint64))
+    keys = [np.sort(rng.choice(every, 1_000_000, replace=False)) for _ in range(6)]
+    asked = pa.concat_tables(blocks._send(b, k, np.full(len(k), b + 1, np.uint32), 1, np.uint64) for b, k in enumerate(keys))
+    tracemalloc.start()
+    found = blocks._add_up(asked, np.uint64)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * 6_000_000
+    expected = sum(np.isin(keys[0], k) * (b + 1) for b, k in enumerate(keys))
+    assert (blocks._unpacked(found["totals"][0].as_py(), np.int64) == expected).all()
+    assert found["weight_sum"][0].as_py() == sum((b + 1) * int((k & np.uint64(1) == 0).sum()) for b, k in enumerate(keys))
