@@ -38,12 +38,6 @@ def in_blocks(rows: DataFrame, key: str, text: str, block_bytes: int) -> tuple[D
     return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(count)).cast("int")), count
 
 
-def _bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins in sorted 64-bit keys; the last bound is the end."""
-    firsts = [-(-(b << 64) // buckets) for b in range(buckets)]
-    return np.append(np.searchsorted(keys, np.array(firsts, dtype=np.uint64)), len(keys))
-
-
 def _packed(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second ones and so on, as sorted and small numbers compress well that way."""
     return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
@@ -57,13 +51,22 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 def _send(
     block: int, keys: np.ndarray, weights: np.ndarray, buckets: int, kind: type
 ) -> pa.Table:
-    bounds = _bucket_bounds(keys, buckets)
+    """One row for each bucket, an equal range of the key space.
+
+    Keys of a smaller ``kind`` keep their highest bits within the range, so they stay sorted.
+    """
+    firsts = np.array([-(-(b << 64) // buckets) for b in range(buckets)], dtype=np.uint64)
+    bounds = np.append(np.searchsorted(keys, firsts), len(keys))
     parts = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    sent = [keys[p] for p in parts]
+    if kind != np.uint64:
+        spare = np.uint64(max(0, 65 - buckets.bit_length() - 8 * np.dtype(kind).itemsize))
+        sent = [((k - first) >> spare).astype(kind) for k, first in zip(sent, firsts, strict=True)]
     return pa.table(
         {
             "bucket": pa.array(range(buckets), pa.int32()),
             "block": pa.array([block] * buckets, pa.int32()),
-            "keys": pa.array([_packed(keys[p].astype(kind)) for p in parts], pa.binary()),
+            "keys": pa.array(map(_packed, sent), pa.binary()),
             "weights": pa.array([_packed(weights[p]) for p in parts], pa.binary()),
         }
     )
@@ -125,7 +128,8 @@ def with_totals(
     ``use`` gets the block, its keys, their totals, and over the whole corpus
     the number of keys with a positive total and the sum of all totals, both
     without keys that have the ``UNCOUNTED`` bit. With ``narrow``, half of each
-    key is sent; a few keys then share a total, which is too high for both.
+    key is sent; a few keys then share a total, which is too high for both, and
+    the two sums mean nothing.
     """
     buckets = max(1, count // 2)
     kind = np.uint32 if narrow else np.uint64
