@@ -2,8 +2,8 @@
 
 Every n-gram seen in training is a state; its arcs carry the smoothed
 log-probability of the next word, and its failure arc carries the backoff
-weight to the state of the next shorter context. A text is scored in one walk
-from left to right: take the word's arc if the state has it, else pay the
+weight to the state of the next shorter context. Each word is read from the state
+of the words before it: take the word's arc if the state has it, else pay the
 failure arc and try again from there.
 
 Smoothing is a Dirichlet prior: P(w | h) = (c(hw) + m P(w | h')) / (c(h) + m)
@@ -16,15 +16,15 @@ the automaton that they can reach, which gives the same scores as the whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supportlens.llm.blocks import BLOCK_BYTES, UNCOUNTED, added, in_blocks, with_totals
+from supportlens.llm.blocks import BLOCK_BYTES, UNCOUNTED, in_blocks, with_totals
 from supportlens.llm.words import mix, sliced, word_hashes
 
 SCORES = (
@@ -32,18 +32,12 @@ SCORES = (
     "base_score double, score double"
 )
 _START, _END = mix(np.array([1, 2], dtype=np.uint64))
-_SLICE_BYTES = 2 << 20  # text of a block that is counted or scored at a time
-_PIECE = 256  # words walked at a time; pieces of all texts advance together
-
-
-@dataclass
-class _Level:
-    """The distinct n-grams of one length in a block."""
-
-    codes: np.ndarray  # context * vocabulary size + last word, sorted
-    hashes: np.ndarray
-    shorter: np.ndarray  # the same n-gram without its first word, in the level below
-    weights: np.ndarray  # uses in training texts
+_SLICE_BYTES = 2 << 20  # text of a block that is hashed or scored at a time
+#: Marks uses in training texts while a block's n-grams are sorted.
+_TRAINED = np.uint64(2)
+#: Bits of the hash of two or more words; single words keep all but the lowest two.
+#: Of ten billion n-grams, about a thousand share their count with another one.
+_HASH_BITS = ~np.uint64(0xFF)
 
 
 def _sequences(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,129 +51,85 @@ def _sequences(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.concatenate([[0], *sizes]).cumsum()
 
 
+def _ngrams(tokens: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each length up to ``order``, the hash of the n-gram that ends at each token.
+
+    The first tokens of a text have no long n-grams; their hashes mean nothing.
+    """
+    grams = [np.where(tokens == _START, tokens | UNCOUNTED, tokens & ~UNCOUNTED) & ~_TRAINED]
+    for _ in range(1, order):
+        longer = np.zeros_like(tokens)
+        longer[1:] = mix(grams[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[1:]) & _HASH_BITS | UNCOUNTED
+        grams.append(longer)
+    return grams
+
+
+def _places(bounds: np.ndarray) -> np.ndarray:
+    """The place of each token in its text."""
+    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+
+
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values, and for each value its place among them."""
-    found, known = pd.factorize(values)
-    order = np.argsort(known)
-    place = np.empty(len(known), np.int64)
-    place[order] = np.arange(len(known))
-    return known[order], place[found]
-
-
-def _levels(
-    tokens: np.ndarray, bounds: np.ndarray, training: np.ndarray, order: int
-) -> tuple[np.ndarray, np.ndarray, list[_Level]]:
-    """Words as numbers, the vocabulary, and the distinct n-grams of each length."""
-    vocabulary, words = _numbered(tokens)
-    trained = np.repeat(training, np.diff(bounds))
-    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-    size = len(vocabulary)
-    hashes = np.where(vocabulary == _START, vocabulary | UNCOUNTED, vocabulary & ~UNCOUNTED)
-    levels = [
-        _Level(
-            np.arange(size),
-            hashes,
-            np.zeros(size, np.int64),
-            np.bincount(words[trained], minlength=size).astype(np.uint32),
-        )
-    ]
-    ids = words
-    for k in range(1, order):
-        at = np.flatnonzero(place >= k)
-        codes = ids[at - 1] * size + words[at]
-        known, found = _numbered(codes)
-        shorter = np.empty(len(known), np.int64)
-        shorter[found] = ids[at]
-        context = levels[-1].hashes[known // size]
-        levels.append(
-            _Level(
-                known,
-                mix(context * np.uint64(0x9E3779B97F4A7C15) + vocabulary[known % size]) | UNCOUNTED,
-                shorter,
-                np.bincount(found[trained[at]], minlength=len(known)).astype(np.uint32),
-            )
-        )
-        ids = np.zeros(len(tokens), np.int64)
-        ids[at] = found
-    return words, vocabulary, levels
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], place
 
 
 @dataclass
+class _Level:
+    """The distinct n-grams of one length: arcs from their context, and states for the next word."""
+
+    at: np.ndarray  # the n-gram that ends at each token, where there is one
+    counts: np.ndarray  # uses in training texts
+    probs: np.ndarray  # of the last word after the others
+    backoff: np.ndarray  # log weight of the failure arc to the state without the first word
+
+
 class Automaton:
-    """States are numbered level by level, 0 being the empty context."""
-
-    words: int
-    arcs: pd.Index  # state * words + word
-    log_probs: np.ndarray
-    next_states: np.ndarray
-    backoff: np.ndarray
-    failure: np.ndarray
-
-    def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The next state of each walk and the log-probability of its word."""
-        ahead, scores = np.empty_like(states), np.zeros(len(states))
-        todo, states = np.arange(len(states)), states.copy()
-        while len(todo):
-            wanted = states[todo] * self.words + words[todo]
-            found = self.arcs.get_indexer(wanted)
-            hit = found >= 0
-            scores[todo[hit]] += self.log_probs[found[hit]]
-            ahead[todo[hit]] = self.next_states[found[hit]]
-            todo = todo[~hit]
-            scores[todo] += self.backoff[states[todo]]
-            states[todo] = self.failure[states[todo]]
-        return ahead, scores
-
-    def walk(self, words: np.ndarray, bounds: np.ndarray, start: int, order: int) -> np.ndarray:
-        """Log-probability of each text after its start mark.
-
-        Long texts are walked in pieces side by side. A state depends on the
-        last ``order - 1`` words only, so a piece that begins with these words
-        from the empty context is in the state that a single walk would be in.
+    """The states and weighted arcs that some texts can reach, from corpus-wide counts."""
+
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, order: int, prior: float,
+                 count: Callable[[np.ndarray], np.ndarray], sums: tuple[int, int]):
+        distinct_tokens, train_tokens = sums
+        self.places, self.levels = _places(bounds), []
+        for k, hashes in enumerate(_ngrams(tokens, order)):
+            ends = np.flatnonzero(self.places >= k)
+            known, found = _numbered(hashes[ends])
+            at = np.zeros(len(tokens), np.int64)
+            at[ends] = found
+            counts = count(known)
+            if k:
+                below, shorter, context = self.levels[-1], np.empty_like(known, np.int64), np.empty_like(known, np.int64)
+                shorter[found], context[found] = below.at[ends], below.at[ends - 1]
+                probs = (counts + prior * below.probs[shorter]) / (below.counts[context] + prior)
+            else:
+                probs = (counts + 0.5) / (train_tokens + 0.5 * (distinct_tokens + 1))
+            self.levels.append(_Level(at, counts, probs, np.log10(prior / (counts + prior))))
+
+    def walk(self) -> np.ndarray:
+        """Log-probability of each token; 0 for start marks.
+
+        A state depends on the last ``order - 1`` words only, so all tokens are
+        read at once, each from the state of the words before it. The arc that reads a
+        token is the n-gram of the state's words and the token.
         """
-        first_word, sizes = bounds[:-1] + 1, np.diff(bounds) - 1
-        pieces = -(-sizes // _PIECE)
-        text = np.repeat(np.arange(len(sizes)), pieces)
-        nth = np.arange(len(text)) - np.repeat(pieces.cumsum() - pieces, pieces)
-        begin = first_word[text] + nth * _PIECE
-        size = np.minimum(_PIECE, sizes[text] - nth * _PIECE)
-        longest_first = np.argsort(-size, kind="stable")
-        text, nth, begin, size = (x[longest_first] for x in (text, nth, begin, size))
-        states = np.where(nth == 0, start, 0)
-        inner = np.flatnonzero(nth)
-        for back in range(order - 1, 0, -1):
-            states[inner], _ = self.step(states[inner], words[begin[inner] - back])
-        totals = np.zeros(len(text))
-        for t in range(int(size.max(initial=0))):
-            live = int(np.searchsorted(-size, -t))
-            states[:live], scores = self.step(states[:live], words[begin[:live] + t])
-            totals[:live] += scores
-        return np.bincount(text, weights=totals, minlength=len(sizes))
-
-
-def _automaton(levels: list[_Level], totals: list[np.ndarray], base: np.ndarray, prior: float) -> Automaton:
-    """States and weighted arcs of the n-grams of a block from their corpus-wide counts."""
-    size = len(base)
-    first_state = np.cumsum([1] + [len(x.codes) for x in levels])
-    probs, arcs, log_probs, ahead = base, [], [], []
-    backoff, failure = [np.zeros(1)], [np.zeros(1, np.int64)]
-    for k, (level, counts) in enumerate(zip(levels, totals, strict=True)):
-        if k:
-            context = totals[k - 1][level.codes // size]
-            probs = (counts + prior * probs[level.shorter]) / (context + prior)
-        last = k == len(levels) - 1
-        own = np.arange(len(level.codes)) + first_state[k]
-        below = level.shorter + first_state[k - 1] if k else np.zeros(size, np.int64)
-        seen = np.flatnonzero(counts > 0) if k else np.arange(size)
-        context_state = level.codes // size + first_state[k - 1] if k else np.zeros(size, np.int64)
-        arcs.append(context_state[seen] * size + level.codes[seen] % size)
-        log_probs.append(np.log10(probs[seen]))
-        ahead.append((below if last else own)[seen])
-        if not last:
-            backoff.append(np.log10(prior / (counts + prior)))
-            failure.append(below)
-    arrays = map(np.concatenate, (log_probs, ahead, backoff, failure))
-    return Automaton(size, pd.Index(np.concatenate(arcs)), *arrays)
+        scores = np.zeros(len(self.places))
+        todo = np.flatnonzero(self.places)
+        for k in range(len(self.levels) - 1, 0, -1):
+            level, shorter = self.levels[k], self.levels[k - 1]
+            arcs = level.at[todo]
+            missing = (self.places[todo] < k) | (level.counts[arcs] == 0)
+            scores[todo[~missing]] += np.log10(level.probs[arcs[~missing]])
+            todo = todo[missing]
+            failing = todo[self.places[todo] >= k]
+            scores[failing] += shorter.backoff[shorter.at[failing - 1]]
+        scores[todo] += np.log10(self.levels[0].probs[self.levels[0].at[todo]])
+        return scores
 
 
 def score_texts(
@@ -208,44 +158,40 @@ def score_texts(
     )
     blocks, count = in_blocks(rows, "key", "text", block_bytes)
 
-    def parts(texts: pa.RecordBatch) -> tuple:
-        tokens, bounds = _sequences(pa.chunked_array([texts["text"]]))
-        words, vocabulary, levels = _levels(tokens, bounds, texts["training"].to_numpy(zero_copy_only=False), order)
-        return words, bounds, vocabulary, levels, np.concatenate([x.hashes for x in levels])
-
     def keys_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, weights = [], []
+        parts = []
         for texts in sliced(block.to_batches(), "text", _SLICE_BYTES):
-            *_, levels, hashes = parts(texts)
-            found, sums = added(hashes, np.concatenate([x.weights for x in levels]))
-            keys.append(found)
-            weights.append(sums.astype(np.uint32))
-        known, sums = added(np.concatenate(keys), np.concatenate(weights))
-        return known, sums.astype(np.uint32)
+            tokens, bounds = _sequences(pa.chunked_array([texts["text"]]))
+            places = _places(bounds)
+            trained = np.repeat(texts["training"].to_numpy(zero_copy_only=False), np.diff(bounds)) * _TRAINED
+            parts += [(hashes | trained)[places >= k] for k, hashes in enumerate(_ngrams(tokens, order))]
+        grams = np.concatenate(parts)
+        del parts
+        grams.sort()
+        trained = (grams & _TRAINED) > 0
+        grams &= ~_TRAINED
+        first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        return grams[first], np.add.reduceat(trained, first, dtype=np.uint32)
 
     def use(block: pa.Table, keys: np.ndarray, totals: np.ndarray, sums: tuple[int, int]) -> pa.Table:
+        count = lambda hashes: totals[np.searchsorted(keys, hashes)]
         return pa.concat_tables(
-            scored(texts, keys, totals, sums) for texts in sliced(block.to_batches(), "text", _SLICE_BYTES))
+            scored(texts, count, sums) for texts in sliced(block.to_batches(), "text", _SLICE_BYTES))
 
-    def scored(texts: pa.RecordBatch, keys: np.ndarray, totals: np.ndarray, sums: tuple[int, int]) -> pa.Table:
-        words, bounds, vocabulary, levels, hashes = parts(texts)
-        counts = totals[np.searchsorted(keys, hashes)]
-        known = np.split(counts, np.cumsum([len(x.codes) for x in levels])[:-1])
-        distinct_tokens, train_tokens = sums
-        base = (known[0] + 0.5) / (train_tokens + 0.5 * (distinct_tokens + 1))
-        automaton = _automaton(levels, known, base, prior)
-        start = int(np.searchsorted(vocabulary, _START)) + 1 if order > 1 else 0
-        counted = np.ones(len(words))
-        counted[bounds[:-1]] = 0
+    def scored(texts: pa.RecordBatch, count: Callable, sums: tuple[int, int]) -> pa.Table:
+        tokens, bounds = _sequences(pa.chunked_array([texts["text"]]))
+        automaton = Automaton(tokens, bounds, order, prior, count, sums)
+        words = automaton.levels[0]
+        counted = automaton.places > 0
         per_text = lambda x: np.add.reduceat(x * counted, bounds[:-1])
         return pa.table(
             {
                 "key": texts["key"],
                 "n_tokens": np.diff(bounds) - 1,
-                "n_known": per_text((known[0] > 0)[words]).astype(np.int64),
-                "train_tokens": np.full(texts.num_rows, train_tokens),
-                "base_score": per_text(np.log10(base)[words]),
-                "score": automaton.walk(words, bounds, start, order),
+                "n_known": per_text((words.counts > 0)[words.at].astype(np.int64)),
+                "train_tokens": np.full(texts.num_rows, sums[1]),
+                "base_score": per_text(np.log10(words.probs)[words.at]),
+                "score": per_text(automaton.walk()),
             }
         )
 

@@ -94,3 +94,23 @@ def test_keys_are_added_up_in_little_memory():
     expected = sum(np.isin(keys[0], k) * (b + 1) for b, k in enumerate(keys))
     assert (blocks._unpacked(found["totals"][0].as_py(), np.int64) == expected).all()
     assert found["weight_sum"][0].as_py() == sum((b + 1) * int((k & np.uint64(1) == 0).sum()) for b, k in enumerate(keys))
+
+
+def test_ngrams_of_a_block_are_counted_in_little_memory(spark, monkeypatch):
+    held = {}
+
+    def hold(blocks, count, keys_of, use, schema):
+        held["keys_of"] = keys_of
+        return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(scoring, "with_totals", hold)
+    score_texts(docs(spark, []), F.lit(True))
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{w}" for w in rng.zipf(1.3, 1000) % 50_000) for _ in range(1000)]
+    block = pa.table({"text": texts, "training": [True] * len(texts)})
+    tracemalloc.start()
+    keys, weights = held["keys_of"](block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights.sum() == sum(1002 + 1001 + 1000 for _ in texts) and (keys[1:] > keys[:-1]).all()
+    assert peak < 75 * 1_000_000
