@@ -39,13 +39,24 @@ def in_blocks(rows: DataFrame, key: str, text: str, block_bytes: int) -> tuple[D
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on, as sorted and small numbers compress well that way."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Compressed bytes: all first ones, then all second ones and so on, as small numbers shrink well that way."""
+    data = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    parts = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(parts.T).reshape(-1).view(kind)
+    size = int.from_bytes(data[:8], "little")
+    parts = np.frombuffer(pa.decompress(data[8:], size, "zstd") if size else b"", np.uint8)
+    return np.ascontiguousarray(parts.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps from each to the next."""
+    return _packed(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _unpacked_keys(data: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(_unpacked(data, kind), dtype=kind)
 
 
 def _send(
@@ -66,7 +77,7 @@ def _send(
         {
             "bucket": pa.array(range(buckets), pa.int32()),
             "block": pa.array([block] * buckets, pa.int32()),
-            "keys": pa.array(map(_packed, sent), pa.binary()),
+            "keys": pa.array(map(_packed_keys, sent), pa.binary()),
             "weights": pa.array([_packed(weights[p]) for p in parts], pa.binary()),
         }
     )
@@ -82,7 +93,7 @@ def added(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _add_up(asked: pa.Table, kind: type) -> pa.Table:
-    keys = [_unpacked(k, kind) for k in asked["keys"].to_pylist()]
+    keys = [_unpacked_keys(k, kind) for k in asked["keys"].to_pylist()]
     weights = [_unpacked(w, np.uint32) for w in asked["weights"].to_pylist()]
     totals = [np.empty(len(k), np.int64) for k in keys]
     # One range of keys after the other, so that little is held besides the keys themselves.
@@ -131,7 +142,7 @@ def with_totals(
     key is sent; a few keys then share a total, which is too high for both, and
     the two sums mean nothing.
     """
-    buckets = max(1, count // 2)
+    buckets = count
     kind = np.uint32 if narrow else np.uint64
 
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:

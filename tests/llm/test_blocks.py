@@ -19,3 +19,12 @@ def test_totals_of_narrow_keys_are_never_too_low(monkeypatch, buckets):
         got = np.concatenate([blocks._unpacked(t, np.int64) for t in own["totals"]])
         expected = sum(np.isin(keys[block], k) for k in keys)
         assert (got >= expected).all() and (got == expected).mean() > 0.99
+
+
+def test_keys_are_sent_in_few_bytes():
+    keys = np.unique(np.random.default_rng(3).integers(0, 2**64, 400_000, dtype=np.uint64))
+    weights = np.ones(len(keys), np.uint32)
+    sent = blocks._send(0, keys, weights, 5, np.uint64)
+    assert sent.nbytes < 7 * len(keys)
+    back = [blocks._unpacked(w, np.uint32) for w in sent["weights"].to_pylist()]
+    assert (np.concatenate(back) == weights).all()
